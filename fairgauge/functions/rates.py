@@ -1,7 +1,9 @@
 """Rate, ratio and test-statistic expressions over confusion counts.
 
-All of these are plain column expressions, so they stay inside whole-stage codegen.
-A zero denominator yields null rather than an error or an infinity.
+All of these are plain SQL expressions, so they stay inside whole-stage codegen.
+They are written as SQL text: one expression costs one call into the JVM to
+build, however many operators it holds. A zero denominator yields null rather
+than an error or an infinity.
 """
 
 from __future__ import annotations
@@ -48,6 +50,35 @@ TESTED_CELLS = {
     "ppr": ("pp", "pn"),
 }
 
+# Numerator and denominator of each rate that needs only the group's own counts.
+RATE_FORMULAS = {
+    "accuracy": ("tp + tn", "group_size"),
+    "tpr": ("tp", "tp + fn"),
+    "tnr": ("tn", "tn + fp"),
+    "for": ("fn", "tn + fn"),
+    "fdr": ("fp", "tp + fp"),
+    "fpr": ("fp", "fp + tn"),
+    "fnr": ("fn", "fn + tp"),
+    "npv": ("tn", "tn + fn"),
+    "precision": ("tp", "tp + fp"),
+    "pprev": ("tp + fp", "group_size"),
+    "prev": ("tp + fn", "group_size"),
+}
+
+
+def q(name: str) -> str:
+    """SQL reference to a column or a struct field path such as ``_ref.fp``."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+def _sql_counts(text: str) -> str:
+    # Quote the count names inside a formula such as "tp + fn".
+    return " ".join(q(tok) if tok.isidentifier() else tok for tok in text.split())
+
+
+def ratio_sql(numerator: str, denominator: str) -> str:
+    return f"try_divide(CAST(({numerator}) AS DOUBLE), CAST(({denominator}) AS DOUBLE))"
+
 
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double, null when the denominator is 0 or null."""
@@ -56,21 +87,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def own_rates() -> dict[str, Column]:
     """The eleven rates that need only a group's own counts (every rate but ppr)."""
-    tp, fp, tn, fn = F.col("tp"), F.col("fp"), F.col("tn"), F.col("fn")
-    size = F.col("group_size")
-    return {
-        "accuracy": ratio(tp + tn, size),
-        "tpr": ratio(tp, tp + fn),
-        "tnr": ratio(tn, tn + fp),
-        "for": ratio(fn, tn + fn),
-        "fdr": ratio(fp, tp + fp),
-        "fpr": ratio(fp, fp + tn),
-        "fnr": ratio(fn, fn + tp),
-        "npv": ratio(tn, tn + fn),
-        "precision": ratio(tp, tp + fp),
-        "pprev": ratio(tp + fp, size),
-        "prev": ratio(tp + fn, size),
-    }
+    return {name: F.expr(ratio_sql(_sql_counts(n), _sql_counts(d))) for name, (n, d) in RATE_FORMULAS.items()}
 
 
 def chi2_critical(alpha: float) -> float:
@@ -78,26 +95,38 @@ def chi2_critical(alpha: float) -> float:
     return NormalDist().inv_cdf(1.0 - alpha / 2.0) ** 2
 
 
-def yates_chi2(a: Column, b: Column, c: Column, d: Column) -> Column:
+def yates_chi2_sql(a: str, b: str, c: str, d: str) -> str:
     """Yates-corrected chi-square of the 2x2 table [[a, b], [c, d]], in doubles.
 
-    Null when any row or column margin is 0.
+    Arguments are column or field names. Null when any row or column margin is 0.
     """
-    a, b, c, d = (x.cast("double") for x in (a, b, c, d))
-    n = a + b + c + d
-    margins = (a + b) * (c + d) * (a + c) * (b + d)
-    excess = F.greatest(F.abs(a * d - b * c) - n / 2.0, F.lit(0.0))
-    return F.when(
-        (a + b > 0) & (c + d > 0) & (a + c > 0) & (b + d > 0),
-        n * excess * excess / margins,
-    )
-
-
-def parity(disparity: Column, tolerance: float) -> Column:
-    """'Fair' when the disparity is null or within [1/tolerance, tolerance], else 'Unfair'."""
+    a, b, c, d = (f"CAST({q(x)} AS DOUBLE)" for x in (a, b, c, d))
+    n = f"({a} + {b} + {c} + {d})"
+    excess = f"greatest(abs({a} * {d} - {b} * {c}) - {n} / 2.0, 0.0)"
+    margins = f"(({a} + {b}) * ({c} + {d}) * ({a} + {c}) * ({b} + {d}))"
+    return (f"CASE WHEN {a} + {b} > 0 AND {c} + {d} > 0 AND {a} + {c} > 0 AND {b} + {d} > 0 "
+            f"THEN {n} * {excess} * {excess} / {margins} END")
+
+
+def yates_chi2(a: str, b: str, c: str, d: str) -> Column:
+    return F.expr(yates_chi2_sql(a, b, c, d))
+
+
+def _float(x: float) -> str:
+    return repr(float(x)) + "D"
+
+
+def within_sql(disparity: str, tolerance: float) -> str:
+    """SQL test that a disparity column is within [1/tolerance, tolerance], ends included."""
     lo, hi = 1.0 / float(tolerance), float(tolerance)
-    return F.when(disparity.isNull() | ((disparity >= F.lit(lo)) & (disparity <= F.lit(hi))), F.lit("Fair")) \
-        .otherwise(F.lit("Unfair"))
+    d = q(disparity)
+    return f"({d} >= {_float(lo)} AND {d} <= {_float(hi)})"
+
+
+def parity(disparity: str, tolerance: float) -> Column:
+    """'Fair' when the disparity column is null or within [1/tolerance, tolerance], else 'Unfair'."""
+    d = q(disparity)
+    return F.expr(f"CASE WHEN {d} IS NULL OR {within_sql(disparity, tolerance)} THEN 'Fair' ELSE 'Unfair' END")
 
 
 def nan_to_null(c: Column) -> Column:

@@ -7,21 +7,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairgauge.functions.rates import DISPARITY_METRICS, TESTED_CELLS, chi2_critical, yates_chi2
+from fairgauge.functions.rates import DISPARITY_METRICS, TESTED_CELLS, chi2_critical, q, yates_chi2_sql
 from fairgauge.operators.metrics import scope
 from fairgauge.operators.reference import _ref_struct, min_metric_order, ordering
 
 
-def disparity_expr(rate: Column, ref_rate: Column, zero_reference: str = "null") -> Column:
-    """rate / reference rate; null if either is null or the reference is 0.
+def disparity_expr(rate: str, ref_rate: str, zero_reference: str = "null") -> Column:
+    """rate / reference rate (column names); null if either is null or the reference is 0.
 
     With ``zero_reference='inf'`` a positive rate over a zero reference is +infinity.
     """
-    plain = F.try_divide(rate, ref_rate)
+    r, ref = q(rate), q(ref_rate)
+    plain = f"try_divide({r}, {ref})"
     if zero_reference == "null":
-        return plain
+        return F.expr(plain)
     if zero_reference == "inf":
-        return F.when((ref_rate == 0.0) & (rate > 0.0), F.lit(float("inf"))).otherwise(plain)
+        return F.expr(f"CASE WHEN {ref} = 0.0 AND {r} > 0.0 THEN CAST('Infinity' AS DOUBLE) ELSE {plain} END")
     raise ValueError("zero_reference must be 'null' or 'inf'")
 
 
@@ -48,11 +49,12 @@ def add_disparities(groups: DataFrame, keys: Sequence[str] = (), method: str = "
     crit = chi2_critical(alpha)
     out = []
     for m in metrics:
-        ref = F.col(ref_of[m])
-        out.append(disparity_expr(F.col(m), ref[m], zero_reference).alias(f"{m}_disparity"))
-        out.append(ref["attribute_value"].alias(f"{m}_ref_group_value"))
+        ref = ref_of[m]
+        out.append(disparity_expr(m, f"{ref}.{m}", zero_reference).alias(f"{m}_disparity"))
+        out.append(F.col(ref)["attribute_value"].alias(f"{m}_ref_group_value"))
         if significance:
             a, b = TESTED_CELLS[m]
-            out.append((yates_chi2(F.col(a), F.col(b), ref[a], ref[b]) > F.lit(crit)).alias(f"{m}_significance"))
+            chi2 = yates_chi2_sql(a, b, f"{ref}.{a}", f"{ref}.{b}")
+            out.append(F.expr(f"({chi2}) > {crit!r}D").alias(f"{m}_significance"))
     refs_cols = sorted(set(ref_of.values()))
     return df.select("*", *out).drop(*refs_cols)

@@ -71,7 +71,7 @@ def validate_binary(df: DataFrame, keys: Sequence[str] = (), columns: Sequence[s
     ).select(*keys, "cell.column_name", "cell.v")
     bad = ~F.col("v").isin(0.0, 1.0)
     totals = long_form.groupBy(*keys, "column_name").agg(F.count_if(F.col("v").isNotNull() & bad).alias("n_invalid"))
-    distinct_bad = long_form.where(F.col("v").isNotNull() & bad).groupBy(*keys, "column_name", "v").agg()
+    distinct_bad = long_form.where(F.col("v").isNotNull() & bad).select(*keys, "column_name", "v").distinct()
     w = Window.partitionBy(*keys, "column_name").orderBy("v")
     smallest = (
         distinct_bad.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= show)
@@ -110,7 +110,7 @@ def detect_task(df: DataFrame, keys: Sequence[str] = (), score: str = SCORE, lab
         return c.cast("string")
 
     values = df.select(*keys, F.explode(F.array(norm(quoted(score)), norm(quoted(label)))).alias("cls")) \
-        .where(F.col("cls").isNotNull()).groupBy(*keys, "cls").agg()
+        .where(F.col("cls").isNotNull()).select(*keys, "cls").distinct()
     w = Window.partitionBy(*keys).orderBy("cls")
     limited = values.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= max_classes + 1)
     per_key = limited.groupBy(*keys).agg(

@@ -46,7 +46,7 @@ def add_parities(bias: DataFrame, tolerance: float = DEFAULT_TOLERANCE,
     """
     tolerance = check_tolerance(tolerance)
     metrics = present_metrics(bias)
-    parities = {PARITY_NAMES[m]: parity(F.col(f"{m}_disparity"), tolerance) for m in metrics}
+    parities = {PARITY_NAMES[m]: parity(f"{m}_disparity", tolerance) for m in metrics}
     cols = {"insufficient_sample": F.col("group_size") < F.lit(int(min_group_size))}
     cols.update(parities)
     decide = [PARITY_NAMES[m] for m in deciding if m in metrics]

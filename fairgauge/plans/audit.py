@@ -7,8 +7,7 @@ binds the roles, detects the task, validates the parameters and dispatches.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,36 +29,44 @@ COUNT_COLUMNS = ["score_threshold", "k", "attribute_name", "attribute_value", "p
                  "group_label_pos", "group_label_neg", "group_size", "total_entities"]
 
 
-@dataclass
 class AuditResult:
-    """Lazy result tables of one audit, keyed by the ``keys`` columns in front."""
-
-    group_counts: DataFrame
-    group_metrics: DataFrame
-    group_metrics_for_plotting: DataFrame
-    bias_metrics: DataFrame
-    fairness_summary: DataFrame
-    fairness_by_attribute: DataFrame
-    keys: list[str]
-    metadata: dict = field(default_factory=dict)
-    fairness_overall: DataFrame | None = None
+    """Lazy result tables of one audit, keyed by the ``keys`` columns in front.
+
+    Tables are built on first access, so asking for one table does not pay for
+    planning the others.
+    """
+
+    def __init__(self, build: Callable[[str], DataFrame], keys: list[str], metadata: dict | None = None,
+                 multiclass: bool = False):
+        self._build = build
+        self._tables: dict[str, DataFrame] = {}
+        self.keys = keys
+        self.metadata = metadata or {}
+        self.multiclass = multiclass
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._build(name)
+        return self._tables[name]
+
+    group_counts = property(lambda self: self._get("group_counts"))
+    group_metrics = property(lambda self: self._get("group_metrics"))
+    group_metrics_for_plotting = property(lambda self: self._get("group_metrics_for_plotting"))
+    bias_metrics = property(lambda self: self._get("bias_metrics"))
+    fairness_summary = property(lambda self: self._get("fairness_summary"))
+    fairness_by_attribute = property(lambda self: self._get("fairness_by_attribute"))
+    fairness_overall = property(lambda self: self._get("fairness_overall") if self.multiclass else None)
 
     def tables(self) -> dict[str, DataFrame]:
-        out = {
-            "group_counts": self.group_counts,
-            "group_metrics": self.group_metrics,
-            "group_metrics_for_plotting": self.group_metrics_for_plotting,
-            "bias_metrics": self.bias_metrics,
-            "fairness_summary": self.fairness_summary,
-            "fairness_by_attribute": self.fairness_by_attribute,
-        }
-        if self.fairness_overall is not None:
-            out["fairness_overall"] = self.fairness_overall
-        return out
+        names = ["group_counts", "group_metrics", "group_metrics_for_plotting", "bias_metrics",
+                 "fairness_summary", "fairness_by_attribute"]
+        if self.multiclass:
+            names.append("fairness_overall")
+        return {n: self._get(n) for n in names}
 
     def by_class(self, cls: str) -> dict[str, DataFrame]:
         """Per-class tables without the class column (multiclass audits only)."""
-        if "class" not in self.keys:
+        if not self.multiclass:
             raise ValueError("not a multiclass audit")
         return {name: t.where(F.col("class") == cls).drop("class")
                 for name, t in self.tables().items() if "class" in t.columns}
@@ -89,26 +96,51 @@ def judge(counts: DataFrame, keys: Sequence[str], ref_method: str = "majority",
     metric's lowest value. ``performance_metric`` is recorded only.
     """
     keys = list(keys)
-    counts = counts.withColumn("score_threshold", F.lit("binary 0/1"))
-    metrics = add_rates(counts, keys)
-    bias = add_disparities(
-        metrics, keys, method=ref_method if ref_method != "best_performance" else "majority",
-        choices=ref_groups, performance_metric=performance_metric, metrics=disparity_metrics,
-        per_metric_reference=ref_method == "best_performance", alpha=alpha, significance=significance,
-        zero_reference=zero_reference,
-    )
-    bias = add_parities(bias, fairness_threshold, min_group_size)
     group_keys = [*keys, "attribute_name", "attribute_value"]
-    by_attr = fairness_by_attribute(bias, keys)
-    return AuditResult(
-        group_counts=counts.select(*keys, *COUNT_COLUMNS, ORDER),
-        group_metrics=metrics.select(*group_keys, *RATE_NAMES, ORDER),
-        group_metrics_for_plotting=metrics.select(*group_keys, *RATE_NAMES, "group_size", ORDER),
-        bias_metrics=bias.select(*_bias_columns(keys, bias), ORDER),
-        fairness_summary=fairness_summary(by_attr, keys),
-        fairness_by_attribute=by_attr,
-        keys=keys,
-    )
+    counts = counts.withColumn("score_threshold", F.lit("binary 0/1"))
+    made: dict[str, DataFrame] = {}
+
+    def metrics() -> DataFrame:
+        if "metrics" not in made:
+            made["metrics"] = add_rates(counts, keys)
+        return made["metrics"]
+
+    def bias() -> DataFrame:
+        if "bias" not in made:
+            b = add_disparities(
+                metrics(), keys, method=ref_method if ref_method != "best_performance" else "majority",
+                choices=ref_groups, performance_metric=performance_metric, metrics=disparity_metrics,
+                per_metric_reference=ref_method == "best_performance", alpha=alpha, significance=significance,
+                zero_reference=zero_reference,
+            )
+            made["bias"] = add_parities(b, fairness_threshold, min_group_size)
+        return made["bias"]
+
+    def build(name: str) -> DataFrame:
+        if name == "group_counts":
+            return counts.select(*keys, *COUNT_COLUMNS, ORDER)
+        if name == "group_metrics":
+            return metrics().select(*group_keys, *RATE_NAMES, ORDER)
+        if name == "group_metrics_for_plotting":
+            return metrics().select(*group_keys, *RATE_NAMES, "group_size", ORDER)
+        if name == "bias_metrics":
+            return bias().select(*_bias_columns(keys, bias()), ORDER)
+        if name == "fairness_by_attribute":
+            return fairness_by_attribute(bias(), keys)
+        if name == "fairness_summary":
+            return fairness_summary(result.fairness_by_attribute, keys)
+        if name == "fairness_overall":
+            outer = [k for k in keys if k != "class"]
+            return result.fairness_summary.groupBy(*outer, "attribute_name").agg(
+                F.when(F.bool_or(F.col("fairness_conclusion") == "Unfair"), "Unfair").otherwise("Fair")
+                .alias("fairness_conclusion"),
+                F.sort_array(F.collect_list(F.when(F.col("fairness_conclusion") == "Unfair", F.col("class"))))
+                .alias("unfair_classes"),
+            )
+        raise KeyError(name)
+
+    result = AuditResult(build, keys, multiclass="class" in keys)
+    return result
 
 
 def _validate(ref_method: str, fairness_threshold: float | None) -> float:
@@ -158,12 +190,6 @@ def audit_multiclass(bound: DataFrame, protected: Sequence[str], keys: Sequence[
     counts = multiclass_counts(multiclass_cells(bound, protected, keys), keys)
     result = judge(counts, [*keys, "class"], ref_method, ref_groups, tolerance, performance_metric,
                    min_group_size, **options)
-    result.fairness_overall = result.fairness_summary.groupBy(*keys, "attribute_name").agg(
-        F.when(F.bool_or(F.col("fairness_conclusion") == "Unfair"), "Unfair").otherwise("Fair")
-        .alias("fairness_conclusion"),
-        F.sort_array(F.collect_list(F.when(F.col("fairness_conclusion") == "Unfair", F.col("class"))))
-        .alias("unfair_classes"),
-    )
     result.metadata = {
         "task": "multiclass", "attributes": list(protected), "fairness_threshold": tolerance,
         "min_group_size": min_group_size, "ref_method": ref_method, "performance_metric": performance_metric,

@@ -177,7 +177,7 @@ def disparity_significance(spark: SparkSession, folder: str) -> DataFrame:
     # The chi-square statistic itself, for the false positive rate.
     w = Window.partitionBy("model_id", "attribute_name")
     with_chi = bias.withColumn("_r", F.min_by(F.struct("fp", "tn"), majority_order()).over(w)).withColumn(
-        "fpr_chi2", yates_chi2(F.col("fp"), F.col("tn"), F.col("_r.fp"), F.col("_r.tn")))
+        "fpr_chi2", yates_chi2("fp", "tn", "_r.fp", "_r.tn"))
     return with_chi.select(*GROUP, "fpr_chi2", "fpr_significance", "fnr_significance", "fdr_significance",
                            "for_significance", "ppr_significance")
 
