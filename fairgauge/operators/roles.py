@@ -99,7 +99,10 @@ def detect_task(df: DataFrame, keys: Sequence[str] = (), score: str = SCORE, lab
     classes get status ``too_many_classes`` and null classes; at most
     ``max_classes + 1`` classes per key ever leave a map task.
     """
-    keys = list(keys)
+    user_keys = list(keys)
+    keys = user_keys or ["_one"]
+    if not user_keys:
+        df = df.withColumn("_one", F.lit(0))
     if common_type is None:
         common_type = "double" if is_numeric(df, score) and is_numeric(df, label) else "string"
 
@@ -113,14 +116,13 @@ def detect_task(df: DataFrame, keys: Sequence[str] = (), score: str = SCORE, lab
         .where(F.col("cls").isNotNull()).select(*keys, "cls").distinct()
     w = Window.partitionBy(*keys).orderBy("cls")
     limited = values.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= max_classes + 1)
-    per_key = limited.groupBy(*keys).agg(
-        F.sort_array(F.collect_list("cls")).alias("_classes"),
-        F.count(F.lit(1)).alias("_n"),
-    )
+    listed = limited.groupBy(*keys).agg(F.sort_array(F.collect_list("cls")).alias("_classes"))
+    counted = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = listed.join(counted, keys, "inner")
     binary = (F.col("_n") <= 2) & F.forall("_classes", lambda c: c.try_cast("double").isin(0.0, 1.0))
     too_many = F.col("_n") > max_classes
     return per_key.select(
-        *keys,
+        *user_keys,
         F.when(binary, "binary").otherwise("multiclass").alias("task"),
         F.when(~too_many, F.col("_classes")).alias("classes"),
         F.col("_n").cast("long").alias("n_classes"),
@@ -128,6 +130,16 @@ def detect_task(df: DataFrame, keys: Sequence[str] = (), score: str = SCORE, lab
     )
 
 
+def class_values(df: DataFrame, score: str = SCORE, label: str = LABEL, common_type: str = "string") -> DataFrame:
+    """Score and label cast to one common type and then to text, NaN as null."""
+    def norm(c: Column) -> Column:
+        c = c.try_cast(common_type)
+        if common_type == "double":
+            c = nan_to_null(c)
+        return c.cast("string")
+    return df.withColumns({score: norm(quoted(score)), label: norm(quoted(label))})
+
+
 def attribute_values(df: DataFrame, attributes: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Distinct non-null values of each attribute, as text, with their row counts."""
     keys = list(keys)

@@ -86,3 +86,30 @@ def fairness_by_attribute(bias: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 def fairness_summary(by_attribute: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return by_attribute.select(*scope(keys), "fairness_conclusion")
+
+
+def recalculate_fairness(bias: DataFrame, keys: Sequence[str] = (), tolerance: float = DEFAULT_TOLERANCE,
+                         min_group_size: int = DEFAULT_MIN_GROUP_SIZE) -> dict[str, DataFrame]:
+    """Re-judge saved bias metrics under a new tolerance and minimum size.
+
+    Only the small saved table is read: counts and disparities are kept, the flag,
+    parities and conclusions are overwritten, and both roll-ups are rebuilt with
+    every key (a class among them) kept apart. Running it on its own output with
+    the same parameters changes nothing.
+    """
+    judged = add_parities(bias, tolerance, min_group_size)
+    by_attr = fairness_by_attribute(judged, keys)
+    return {
+        "bias_metrics": judged,
+        "fairness_by_attribute": by_attr,
+        "fairness_summary": fairness_summary(by_attr, keys),
+    }
+
+
+def attribute_conclusion(judged: DataFrame, keys: Sequence[str] = (), column: str = "fairness_conclusion",
+                         min_group_size: int | None = None) -> DataFrame:
+    """Add ``attribute_conclusion``: Unfair when any reliable group of the attribute is Unfair."""
+    marked = mark_reliable(judged, keys, min_group_size)
+    unfair = F.bool_or(F.col("_kept") & (F.col(column) == "Unfair")).over(Window.partitionBy(*scope(keys)))
+    return marked.withColumn("attribute_conclusion", F.when(unfair, "Unfair").otherwise("Fair")) \
+        .drop("_kept", "_all_small")

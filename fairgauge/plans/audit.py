@@ -56,6 +56,8 @@ class AuditResult:
     fairness_summary = property(lambda self: self._get("fairness_summary"))
     fairness_by_attribute = property(lambda self: self._get("fairness_by_attribute"))
     fairness_overall = property(lambda self: self._get("fairness_overall") if self.multiclass else None)
+    # Counts and rates side by side, before any reference is chosen.
+    group_table = property(lambda self: self._get("group_table"))
 
     def tables(self) -> dict[str, DataFrame]:
         names = ["group_counts", "group_metrics", "group_metrics_for_plotting", "bias_metrics",
@@ -119,6 +121,8 @@ def judge(counts: DataFrame, keys: Sequence[str], ref_method: str = "majority",
     def build(name: str) -> DataFrame:
         if name == "group_counts":
             return counts.select(*keys, *COUNT_COLUMNS, ORDER)
+        if name == "group_table":
+            return metrics()
         if name == "group_metrics":
             return metrics().select(*group_keys, *RATE_NAMES, ORDER)
         if name == "group_metrics_for_plotting":

@@ -289,3 +289,14 @@ def intersectional_audit(spark: SparkSession, folder: str) -> DataFrame:
     result = audit_binary(bound, ["race|sex"], KEYS)
     return result.bias_metrics.select(*GROUP, "group_size", "fpr", "fpr_disparity", "insufficient_sample",
                                       "fairness_conclusion")
+
+
+def recalculate_fairness(spark: SparkSession, folder: str, tolerance: float = 1.5,
+                         min_group_size: int = 100) -> DataFrame:
+    """Re-judge the saved bias metrics under tolerance 1.5 and minimum size 100."""
+    from fairgauge.operators.verdicts import attribute_conclusion, recalculate_fairness as _recalculate
+    saved = model_audit(spark, folder).bias_metrics
+    redone = _recalculate(saved, KEYS, tolerance, min_group_size)["bias_metrics"]
+    return attribute_conclusion(redone, KEYS).select(
+        *GROUP, "group_size", "insufficient_sample", "fpr_parity", "fnr_parity", "fdr_parity", "for_parity",
+        "fairness_conclusion", "attribute_conclusion")
