@@ -1,15 +1,83 @@
-"""Pre-audit data profile (filled in by the profile module)."""
+"""The pre-audit data profile of a table.
+
+``profile`` shares one value-count table between every per-column output and one
+pair-count table between Cramér's V and the crosstabs. The only data brought to
+the driver is one row per column, to decide which columns are numeric or
+categorical-like before the pair plan is built.
+"""
+
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fairgauge.operators import alerts as A
+from fairgauge.operators import association, columns as C
+
+CROSSTAB_MAX_VALUES = 15
 
 
 @dataclass
 class ProfileResult:
     summary: DataFrame
+    columns: DataFrame
+    top_values: DataFrame
+    numeric_stats: DataFrame
+    histograms: DataFrame
+    associations: DataFrame
+    crosstabs: DataFrame
+    alerts: DataFrame
+    value_counts: DataFrame
+    pair_counts: DataFrame
+
+
+def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The cached value-count table and the per-column counts built from it."""
+    names = list(columns) if columns is not None else df.columns
+    vc = C.value_counts(df, names).cache()
+    counts = C.column_counts(vc, C.column_info(df.sparkSession, df, names)).cache()
+    return vc, counts
+
+
+def eligible(counts: DataFrame) -> dict[str, list[str]]:
+    """Column lists by role in the profile, in table order (one row per column collected)."""
+    rows = sorted(counts.select("position", "column_name", "kind", "categorical_like", "n_unique").collect())
+    return {
+        "numeric": [r["column_name"] for r in rows if r["kind"] == "numeric"],
+        "categorical_like": [r["column_name"] for r in rows if r["categorical_like"]],
+        "crosstab": [r["column_name"] for r in rows if 2 <= r["n_unique"] <= CROSSTAB_MAX_VALUES],
+    }
 
 
-def profile(df: DataFrame, min_group_size: int = 50) -> ProfileResult:
-    raise NotImplementedError
+def profile(df: DataFrame, columns: Sequence[str] | None = None, min_group_size: int = 50,
+            exact_median: bool = True) -> ProfileResult:
+    """Profile every column (or the given ones) of ``df``."""
+    spark = df.sparkSession
+    vc, counts = column_profile(df, columns)
+    groups = eligible(counts)
+    cat = groups["categorical_like"]
+    pairs = association.pair_counts(df, cat).cache()
+    matrix = association.association_matrix(spark, pairs, cat)
+    top = C.top_values(vc, counts)
+    cross_cols = groups["crosstab"]
+    cross_pairs = association.pair_counts(df, cross_cols) if not set(cross_cols) <= set(cat) else \
+        pairs.where(F.col("column_a").isin(cross_cols) & F.col("column_b").isin(cross_cols))
+    ranked = C.ranked_values(vc.where(F.col("column_name").isin(cross_cols)))
+    numeric = groups["numeric"]
+    empty_stats = "column_name string, n_non_null long, min double, max double, mean double, std double, median double"
+    return ProfileResult(
+        summary=C.dataset_summary(counts),
+        columns=counts,
+        top_values=top,
+        numeric_stats=C.numeric_stats(df, numeric, exact_median) if numeric else spark.createDataFrame([], empty_stats),
+        histograms=C.histogram(df, numeric) if numeric else spark.createDataFrame(
+            [], "column_name string, bin long, x0 double, x1 double, count long"),
+        associations=matrix,
+        crosstabs=association.crosstabs(spark, cross_pairs, ranked, cross_cols),
+        alerts=A.ordered(counts, top, matrix, min_group_size),
+        value_counts=vc,
+        pair_counts=pairs,
+    )
