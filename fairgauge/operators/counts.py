@@ -65,20 +65,23 @@ def binary_cells(df: DataFrame, attributes: Sequence[str], keys: Sequence[str] =
     )
 
 
-def finish_counts(cells: DataFrame, keys: Sequence[str] = (), only_valid: bool = True) -> DataFrame:
+def finish_counts(cells: DataFrame, keys: Sequence[str] = (), only_valid: bool = True,
+                  valid_by: Sequence[str] | None = None) -> DataFrame:
     """Margins, group size and total rows; drop the null-value groups.
 
     ``total_entities`` is the sum of ``rows`` over all values of an attribute,
     the null value included, so it equals the key's input rows without a second
     scan. With ``only_valid`` the keys whose scores or labels hold anything but 0
-    and 1 are dropped.
+    and 1 are dropped; ``valid_by`` judges validity over a coarser key (a model
+    across all its months, say).
     """
     keys = list(keys)
     w = Window.partitionBy(*keys, "attribute_name")
+    wv = w if valid_by is None else Window.partitionBy(*valid_by)
     out = cells.select(
         "*",
         F.sum("rows").over(w).alias("total_entities"),
-        F.sum(INVALID).over(w).alias("_key_invalid"),
+        F.sum(INVALID).over(wv).alias("_key_invalid"),
     ).where(F.col("attribute_value").isNotNull())
     if only_valid:
         out = out.where(F.col("_key_invalid") == 0)
