@@ -20,8 +20,8 @@ lng AS (
 tot AS (SELECT model_id, CAST(count(*) AS BIGINT) AS total_entities FROM src GROUP BY 1),
 g AS (
   SELECT model_id, attribute_name, attribute_value,
-         CAST(count_if(s = 1 AND l = 1) AS BIGINT) AS tp, CAST(count_if(s = 1 AND l = 0) AS BIGINT) AS fp,
-         CAST(count_if(s = 0 AND l = 0) AS BIGINT) AS tn, CAST(count_if(s = 0 AND l = 1) AS BIGINT) AS fn
+         CAST(count_if(coalesce(s = 1 AND l = 1, false)) AS BIGINT) AS tp, CAST(count_if(coalesce(s = 1 AND l = 0, false)) AS BIGINT) AS fp,
+         CAST(count_if(coalesce(s = 0 AND l = 0, false)) AS BIGINT) AS tn, CAST(count_if(coalesce(s = 0 AND l = 1, false)) AS BIGINT) AS fn
   FROM lng WHERE attribute_value IS NOT NULL AND model_id IN (SELECT model_id FROM valid)
   GROUP BY 1, 2, 3),
 m AS (
