@@ -8,8 +8,7 @@ categorical-like before the pair plan is built.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +19,32 @@ from fairgauge.operators import association, columns as C
 CROSSTAB_MAX_VALUES = 15
 
 
-@dataclass
 class ProfileResult:
-    summary: DataFrame
-    columns: DataFrame
-    top_values: DataFrame
-    numeric_stats: DataFrame
-    histograms: DataFrame
-    associations: DataFrame
-    crosstabs: DataFrame
-    alerts: DataFrame
-    value_counts: DataFrame
-    pair_counts: DataFrame
+    """Lazy profile tables; each is planned (and any bounded action run) on first access."""
+
+    def __init__(self, build: Callable[[str], DataFrame]):
+        self._build = build
+        self._made: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._made:
+            self._made[name] = self._build(name)
+        return self._made[name]
+
+    summary = property(lambda self: self._get("summary"))
+    columns = property(lambda self: self._get("columns"))
+    top_values = property(lambda self: self._get("top_values"))
+    numeric_stats = property(lambda self: self._get("numeric_stats"))
+    histograms = property(lambda self: self._get("histograms"))
+    associations = property(lambda self: self._get("associations"))
+    crosstabs = property(lambda self: self._get("crosstabs"))
+    alerts = property(lambda self: self._get("alerts"))
+    value_counts = property(lambda self: self._get("value_counts"))
+    pair_counts = property(lambda self: self._get("pair_counts"))
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {n: self._get(n) for n in ("summary", "columns", "top_values", "numeric_stats", "histograms",
+                                          "associations", "crosstabs", "alerts")}
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -57,27 +70,48 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, min_group_size:
     """Profile every column (or the given ones) of ``df``."""
     spark = df.sparkSession
     vc, counts = column_profile(df, columns)
-    groups = eligible(counts)
-    cat = groups["categorical_like"]
-    pairs = association.pair_counts(df, cat).cache()
-    matrix = association.association_matrix(spark, pairs, cat)
-    top = C.top_values(vc, counts)
-    cross_cols = groups["crosstab"]
-    cross_pairs = association.pair_counts(df, cross_cols) if not set(cross_cols) <= set(cat) else \
-        pairs.where(F.col("column_a").isin(cross_cols) & F.col("column_b").isin(cross_cols))
-    ranked = C.ranked_values(vc.where(F.col("column_name").isin(cross_cols)))
-    numeric = groups["numeric"]
-    empty_stats = "column_name string, n_non_null long, min double, max double, mean double, std double, median double"
-    return ProfileResult(
-        summary=C.dataset_summary(counts),
-        columns=counts,
-        top_values=top,
-        numeric_stats=C.numeric_stats(df, numeric, exact_median) if numeric else spark.createDataFrame([], empty_stats),
-        histograms=C.histogram(df, numeric) if numeric else spark.createDataFrame(
-            [], "column_name string, bin long, x0 double, x1 double, count long"),
-        associations=matrix,
-        crosstabs=association.crosstabs(spark, cross_pairs, ranked, cross_cols),
-        alerts=A.ordered(counts, top, matrix, min_group_size),
-        value_counts=vc,
-        pair_counts=pairs,
-    )
+    state: dict = {}
+
+    def groups() -> dict[str, list[str]]:
+        if "groups" not in state:
+            state["groups"] = eligible(counts)
+        return state["groups"]
+
+    def build(name: str) -> DataFrame:
+        if name == "value_counts":
+            return vc
+        if name == "columns":
+            return counts
+        if name == "summary":
+            return C.dataset_summary(counts)
+        if name == "top_values":
+            return C.top_values(vc, counts)
+        if name == "pair_counts":
+            return association.pair_counts(df, groups()["categorical_like"]).cache()
+        if name == "associations":
+            return association.association_matrix(spark, result.pair_counts, groups()["categorical_like"])
+        if name == "numeric_stats":
+            numeric = groups()["numeric"]
+            if not numeric:
+                return spark.createDataFrame([], "column_name string, n_non_null long, min double, max double, "
+                                                 "mean double, std double, median double")
+            return C.numeric_stats(df, numeric, exact_median)
+        if name == "histograms":
+            numeric = groups()["numeric"]
+            if not numeric:
+                return spark.createDataFrame([], "column_name string, bin long, x0 double, x1 double, count long")
+            return C.histogram(df, numeric)
+        if name == "crosstabs":
+            cat, cross_cols = groups()["categorical_like"], groups()["crosstab"]
+            if set(cross_cols) <= set(cat):
+                pairs = result.pair_counts.where(F.col("column_a").isin(cross_cols) & F.col("column_b").isin(cross_cols))
+            else:
+                pairs = association.pair_counts(df, cross_cols)
+            ranked = C.ranked_values(vc.where(F.col("column_name").isin(cross_cols)))
+            return association.crosstabs(spark, pairs, ranked, cross_cols)
+        if name == "alerts":
+            return A.ordered(counts, result.top_values, result.associations, min_group_size)
+        raise KeyError(name)
+
+    result = ProfileResult(build)
+    return result
