@@ -150,6 +150,9 @@ def multiclass_counts(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     join_keys = keys or ["_one"]
     if not keys:
         cells = cells.withColumn("_one", F.lit(0))
+    # Three branches read the margins; persisting them (groups x classes rows) keeps
+    # the input to a single scan.
+    cells = cells.persist()
     groups = (
         cells.groupBy(*join_keys, *GROUP_KEYS, ORDER).agg(F.sum("n_rows").alias("group_size"))
         .withColumn("total_entities", F.sum("group_size").over(Window.partitionBy(*join_keys, "attribute_name")))

@@ -2,7 +2,9 @@
 
 import pytest
 
-from fairgauge.plans import cases, cases_sql, classes, classes_sql, loans, loans_sql
+from fairgauge.plans import (
+    cases, cases_sql, classes, classes_sql, loans, loans_sql, monitoring, outcomes, outcomes_sql,
+)
 from tests.oracle import differences, duck
 
 PAIRS = {
@@ -46,6 +48,11 @@ PAIRS = {
     "histogram": (loans.histogram, loans_sql.HISTOGRAM_SQL),
     "cramers_v": (loans.cramers_v, loans_sql.CRAMERS_V_SQL),
     "outcome_share_by_group": (loans.outcome_share_by_group, loans_sql.OUTCOME_SHARE_BY_GROUP_SQL),
+    "merge_late_outcomes": (outcomes.merge_late_outcomes, outcomes_sql.MERGE_LATE_OUTCOMES_SQL),
+    "audit_latest_score_per_case": (outcomes.audit_latest_score_per_case,
+                                    outcomes_sql.AUDIT_LATEST_SCORE_PER_CASE_SQL),
+    "audit_with_late_outcomes": (outcomes.audit_with_late_outcomes, outcomes_sql.AUDIT_WITH_LATE_OUTCOMES_SQL),
+    "late_load_impact": (monitoring.late_load_impact, outcomes_sql.LATE_LOAD_IMPACT_SQL),
 }
 
 
