@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fairgauge.llm.exact_dedup import exact_duplicates
 from fairgauge.llm.line_dedup import drop_repeated_passages
 from fairgauge.llm.mixing import mix
+from fairgauge.llm.near_dedup import near_duplicates
 from fairgauge.llm.packing import pack
 from fairgauge.llm.quality import quality_report
 from fairgauge.llm.sharding import assign_shards
@@ -47,6 +48,11 @@ def mix_languages_and_sources(spark: SparkSession, folder: str) -> DataFrame:
         .select("doc_id", "form", "lang", "source", "epoch", "tokens")
 
 
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share 85 % of their three-word shingles, directly or through others."""
+    return near_duplicates(read_table(spark, folder, "documents"), percent=85, shingle=3)
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of every document under thresholds of its own language and source."""
     return quality_report(read_table(spark, folder, "documents"))
