@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairgauge.llm.exact_dedup import exact_duplicates
+from fairgauge.llm.language import predict_languages
+from fairgauge.llm.language_model import score_texts
 from fairgauge.llm.line_dedup import drop_repeated_passages
 from fairgauge.llm.mixing import mix
 from fairgauge.llm.near_dedup import near_duplicates
@@ -24,6 +26,11 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def id_remainder() -> Column:
+    """A fixed number from 0 to 4 for every document id, for dividing documents into folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+
+
 def with_form(docs: DataFrame) -> DataFrame:
     """``docs`` with ``form``: whether a document is long (8,000 characters or more) or short."""
     return docs.withColumn("form", F.when(F.length("text") >= 8000, "long").otherwise("short"))
@@ -41,6 +48,11 @@ def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's wording is, under a model of four fifths of them."""
+    return score_texts(read_table(spark, folder, "documents"), id_remainder() == 1)
+
+
 def mix_languages_and_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Draw a training mix with set language shares, repeating scarce documents up to four times."""
     docs = with_form(read_table(spark, folder, "documents"))
@@ -53,6 +65,14 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"), percent=85, shingle=3)
 
 
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = docs.select("doc_id", "text", "lang", (id_remainder() == 0).alias("held_out"))
+    found = predict_languages(held_out.withColumn("key", F.struct("doc_id", "held_out")), ~F.col("held_out"), id_col="key")
+    return found.select("key.doc_id", "key.held_out", "lang_pred", "score")
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of every document under thresholds of its own language and source."""
     return quality_report(read_table(spark, folder, "documents"))
