@@ -3,8 +3,8 @@
 A word's probability has two factors: that of its class given the words before it, and that
 of the word within its class. The class comes from a maximum-entropy model (a softmax) over
 hashed features: the last word, the last two, and the last but one alone. Frequent words
-fill classes of about equal weight; all others form one class and are spelled out byte by
-byte, so every possible word has a probability. Word counts cover the whole corpus, and
+fill classes of about equal weight; all others form one class, in which unseen words count as
+one word, with the share that words seen once suggest for them. Word counts cover the whole corpus, and
 weights are trained by gradient updates that every task computes on its own documents and
 Spark averages.
 """
@@ -24,7 +24,6 @@ from fairgauge.llm.common import saved, text_or_empty
 
 CLASSES = 16
 FEATURES = 1 << 12
-CONTEXTS = 1 << 12
 END = 0  # stands for the end of a text, which counts as a word
 BATCH = 5_000
 
@@ -35,7 +34,6 @@ class WordModel:
     counts: np.ndarray  # how often each occurs
     classes: np.ndarray  # the class of each
     within: np.ndarray  # log10 of its share of that class
-    spelling: np.ndarray  # contexts x bytes, log10
     weights: np.ndarray  # features x classes
 
 
@@ -45,10 +43,12 @@ def hashes(words: list[bytes]) -> np.ndarray:
     return np.append(h, END)
 
 
-def find(model: WordModel, words: np.ndarray) -> np.ndarray:
-    """The position of each word among the frequent ones, or -1."""
-    at = np.minimum(np.searchsorted(model.words, words), len(model.words) - 1)
-    return np.where(model.words[at] == words, at, -1)
+def find(frequent: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The position of each word among the sorted frequent ones, or -1."""
+    if not len(frequent):
+        return np.full(len(words), -1)
+    at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+    return np.where(frequent[at] == words, at, -1)
 
 
 def features(words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -71,9 +71,9 @@ def class_scores(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def gradient_pass(model: WordModel, words: np.ndarray, first: np.ndarray, rate: float = 1.0) -> None:
+def gradient_pass(model: WordModel, words: np.ndarray, first: np.ndarray, rate: float = 0.2) -> None:
     """Update the model's weights in place, one mini-batch of words after another."""
-    at = find(model, words)
+    at = find(model.words, words)
     wanted = np.where(at < 0, CLASSES - 1, model.classes[at])
     contexts = features(words, first)
     for start in range(0, len(words), BATCH):
@@ -87,13 +87,6 @@ def gradient_pass(model: WordModel, words: np.ndarray, first: np.ndarray, rate:
                 model.weights[:, k] += rate * np.bincount(row, error[:, k], FEATURES) / seen
 
 
-def spelled_contexts(data: np.ndarray) -> np.ndarray:
-    """For every byte, the three before it, hashed."""
-    code = np.concatenate([np.full(3, 32, np.uint32), data.astype(np.uint32)])
-    mix = code[2:-1] * np.uint32(0x9E3779B1) ^ code[1:-2] * np.uint32(0x85EBCA77) ^ code[:-3] * np.uint32(0xC2B2AE3D)
-    return ((mix * np.uint32(0x27D4EB2F)) >> np.uint32(20)).astype(np.int64)
-
-
 def text_words(batch: pa.RecordBatch, column: int) -> Iterator[list[bytes]]:
     for text in batch.column(column).to_pylist():
         yield text.encode().lower().split()
@@ -115,22 +108,6 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_spellings(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """How often each byte follows each context in the words that are not frequent."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CONTEXTS * 256, np.int64)
-        for batch in parts(batches):
-            for words in text_words(batch, 0):
-                known = np.isin(hashes(words)[:-1], frequent, kind="sort") if len(frequent) else np.zeros(len(words), bool)
-                rare = b" ".join(w for w, k in zip(words, known) if not k) + b" "
-                data = np.frombuffer(rare, np.uint8)
-                np.add.at(cells, spelled_contexts(data) * 256 + data, 1)
-        used = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], names=["cell", "n"])
-
-    return texts.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-
-
 def trained_weights(texts: DataFrame, model: WordModel) -> np.ndarray:
     """The average of the weights that every task reaches on its own texts, by their number of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,33 +142,25 @@ def trained_weights(texts: DataFrame, model: WordModel) -> np.ndarray:
 
 
 def fit_word_model(texts: DataFrame, counts: DataFrame, frequent_words: int, passes: int) -> WordModel:
-    """Classes and shares of the ``frequent_words`` commonest words, spellings of the rest, trained weights."""
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent_words).collect()
+    """Classes and shares of the ``frequent_words`` commonest words, and trained weights."""
+    top = counts.orderBy(F.desc(F.col("word") == END), F.desc("n"), "word").limit(frequent_words).collect()
     words, n = (np.array([r[c] for r in top], np.int64) for c in ("word", "n"))
     before = np.cumsum(n) - n
     classes = (before * (CLASSES - 1) // max(1, n.sum())).astype(np.int64)
     within = np.log10(n / np.bincount(classes, n, CLASSES)[classes]) if len(n) else np.zeros(0)
     order = np.argsort(words)
-    words = words[order]
-    spelling = np.full((CONTEXTS, 256), 0.02)
-    cells = count_spellings(texts, words).collect()
-    spelling.ravel()[[r["cell"] for r in cells]] += [r["n"] for r in cells]
-    spelling = np.log10(spelling / spelling.sum(axis=1, keepdims=True)).astype(np.float32)
-    model = WordModel(words, n[order], classes[order], within[order], spelling, np.zeros((FEATURES, CLASSES)))
+    model = WordModel(words[order], n[order], classes[order], within[order], np.zeros((FEATURES, CLASSES)))
     for _ in range(passes if len(words) else 0):
         model.weights = trained_weights(texts, model)
     return model
 
 
-def text_score(model: WordModel, words: list[bytes], hashed: np.ndarray, at: np.ndarray) -> float:
-    """The log10 probability of one text, its end included."""
-    if not len(model.words):
-        return float("nan")
+def text_score(model: WordModel, hashed: np.ndarray, at: np.ndarray) -> float:
+    """The log10 probability of one text but for the shares of its rare words."""
     rare = at < 0
     classes = np.where(rare, CLASSES - 1, model.classes[at])
-    chance = class_scores(model.weights, features(hashed, np.array([0])))[np.arange(len(at)), classes].sum() / np.log(10)
-    data = np.frombuffer(b" ".join([w for w, r in zip(words, rare) if r] + [b""]), np.uint8)
-    return float(chance + model.within[at[~rare]].sum() + model.spelling[spelled_contexts(data), data].sum())
+    chance = class_scores(model.weights, features(hashed, np.array([0])))[np.arange(len(at)), classes].sum()
+    return float(chance / np.log(10) + model.within[at[~rare]].sum())
 
 
 def score_texts(docs: DataFrame, held_out: Column, frequent_words: int = 1 << 17, passes: int = 2,
@@ -200,7 +169,8 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_words: int = 1 << 17
 
     Words are runs without ASCII white space, with A-Z in lower case, and every text has
     one more: its end. All statistics come from the rows that are not held out. Null texts
-    are empty. With nothing to learn from, scores are null. Repeated rows are scored alike;
+    are empty. Words that no text to learn from has are one and the same word to both scores.
+    With nothing to learn from, scores are null. Repeated rows are scored alike;
     an empty table gives no rows.
     """
     held = F.coalesce(held_out, F.lit(False))
@@ -208,6 +178,9 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_words: int = 1 << 17
     counts = saved(count_words(texts), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     model = fit_word_model(texts, counts, frequent_words, passes)
+    learned = len(model.words) > 0
+    rest = max(1, totals["n"] - int(model.counts.sum()))
+    unseen = min(0.5, max(1, counts.where("n = 1").count()) / rest)
     log_all = float(np.log10(totals["n"] + 0.5 * (totals["v"] + 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,12 +188,12 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_words: int = 1 << 17
             columns: list[list] = [[] for _ in range(6)]
             for words in text_words(batch, 2):
                 hashed = hashes(words)
-                at = find(model, hashed) if len(model.words) else np.full(len(hashed), -1)
+                at = find(model.words, hashed)
                 known = model.counts[at[at >= 0]]
                 rare, times = np.unique(hashed[at < 0], return_counts=True)
-                score = text_score(model, words, hashed, at)
-                for column, value in zip(columns, (len(hashed), len(known), float(np.log10(known + 0.5).sum()),
-                                                   None if score != score else score, rare, times)):
+                values = (len(hashed), len(known), float(np.log10(known + 0.5).sum()),
+                          text_score(model, hashed, at) if learned else None, rare, times)
+                for column, value in zip(columns, values):
                     column.append(value)
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns, kinds)],
@@ -234,9 +207,11 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_words: int = 1 << 17
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", "w.*")
     found = rare.join(counts, F.col("rare") == F.col("word"), "left").groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_base"))
+        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_base"),
+        F.sum(F.col("times") * F.log10(F.coalesce((1 - unseen) * F.col("n") / rest, F.lit(unseen)))).alias("more_score"))
     base = F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * log_all
     return scored.join(found, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(totals["n"]).cast("long").alias("train_tokens"),
-        F.when(F.lit(totals["n"] > 0), base).alias("base_score"), "score")
+        F.when(F.lit(totals["n"] > 0), base).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
