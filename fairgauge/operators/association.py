@@ -78,6 +78,12 @@ def cramers_v(counts: DataFrame) -> DataFrame:
     return per_pair.select(*pair, n.cast("long").alias("n"), v.alias("cramers_v"))
 
 
+def every_pair(v: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``v`` with a row for each of ``pairs``: n and V are 0 where no row has both values."""
+    listed = v.sparkSession.createDataFrame(list(pairs), "column_a string, column_b string")
+    return listed.join(v, ["column_a", "column_b"], "left").na.fill({"n": 0, "cramers_v": 0.0})
+
+
 def association_matrix(spark: SparkSession, counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """V for every ordered pair of the columns, 3 decimals, 1 on the diagonal, symmetric.
 

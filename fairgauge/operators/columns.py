@@ -9,6 +9,7 @@ are counted in parallel.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -146,7 +147,7 @@ def numeric_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.unpivot([], [quoted(n) for n in columns], "column_name", "v").where(F.col("v").isNotNull())
 
 
-def exact_medians(cells: DataFrame, bins: int = 1024, max_rounds: int = 64) -> DataFrame:
+def exact_medians(cells: DataFrame, bins: int = 1024) -> DataFrame:
     """Exact median of each column of ``(column_name, v)``: the middle value, or the mean of the two.
 
     A column's values are never gathered in one place. The distinct values with
@@ -157,17 +158,22 @@ def exact_medians(cells: DataFrame, bins: int = 1024, max_rounds: int = 64) -> D
     """
     spark = cells.sparkSession
     distinct = cells.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")).cache()
+    finite = F.abs("v") < math.inf
     stats = distinct.groupBy("column_name").agg(
-        F.sum("c").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("d")
-    ).collect()
+        F.sum("c").alias("n"), F.sum(F.when(F.col("v") == -math.inf, F.col("c")).otherwise(0)).alias("below"),
+        F.sum(F.when(finite, F.col("c")).otherwise(0)).alias("inside"), F.min(F.when(finite, F.col("v"))).alias("lo"),
+        F.max(F.when(finite, F.col("v"))).alias("hi"), F.count_if(finite).alias("d")).collect()
     # One search per wanted rank: (column, rank) -> [lo, hi, rank within the interval, distinct values inside]
     searches: dict[tuple[str, int], list] = {}
+    found: dict[tuple[str, int], float] = {}
     for r in stats:
         n = int(r["n"])
         for k in {(n + 1) // 2, n // 2 + 1}:
-            searches[(r["column_name"], k)] = [r["lo"], r["hi"], k, r["d"]]
-    found: dict[tuple[str, int], float] = {}
-    for _ in range(max_rounds):
+            if r["below"] < k <= r["below"] + r["inside"]:
+                searches[(r["column_name"], k)] = [r["lo"], r["hi"], k - r["below"], r["d"]]
+            else:
+                found[(r["column_name"], k)] = -math.inf if k <= r["below"] else math.inf
+    while searches:
         small = {key: s for key, s in searches.items() if s[3] <= bins or s[0] == s[1]}
         if small:
             targets = spark.createDataFrame([(c, k, float(lo), float(hi)) for (c, k), (lo, hi, _r, _d)
@@ -190,7 +196,7 @@ def exact_medians(cells: DataFrame, bins: int = 1024, max_rounds: int = 64) -> D
             break
         targets = spark.createDataFrame([(c, k, float(lo), float(hi)) for (c, k), (lo, hi, _r, _d)
                                          in searches.items()], "column_name string, target long, lo double, hi double")
-        width = (F.col("hi") - F.col("lo")) / bins
+        width = F.col("hi") / bins - F.col("lo") / bins
         b = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(bins - 1)).cast("long")
         hist = (distinct.join(F.broadcast(targets), "column_name")
                 .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
@@ -209,8 +215,6 @@ def exact_medians(cells: DataFrame, bins: int = 1024, max_rounds: int = 64) -> D
                     break
                 rank -= row["c"]
     distinct.unpersist()
-    if searches:
-        raise RuntimeError(f"median search did not settle for {sorted(searches)}")
     by_col: dict[str, list[float]] = {}
     for (c, _k), v in sorted(found.items()):
         by_col.setdefault(c, []).append(v)
@@ -224,6 +228,9 @@ def numeric_stats(df: DataFrame, columns: Sequence[str], exact_median: bool = Tr
     The median is exact by default (see ``exact_medians``); ``exact_median=False``
     uses ``percentile_approx`` instead, one pass and bounded memory.
     """
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_name string, n_non_null long, min double, max double, "
+                                                   "mean double, std double, median double")
     cells = numeric_cells(df, columns)
     agg = cells.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_non_null"), F.min("v").alias("min"), F.max("v").alias("max"),
@@ -245,6 +252,8 @@ def histogram(df: DataFrame, columns: Sequence[str], min_bins: int = 5, max_bins
     inner edges min + i*step (i = 1 .. bins-1) at or below it, so the maximum falls
     in the last bin. Per-column bounds are one row per column, broadcast to the scan.
     """
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_name string, bin long, x0 double, x1 double, count long")
     cells = numeric_cells(df, columns)
     bounds = cells.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")

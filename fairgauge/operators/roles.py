@@ -97,7 +97,8 @@ def detect_task(df: DataFrame, keys: Sequence[str] = (), score: str = SCORE, lab
     are numeric, else string) and then to text. A key is binary when it has at most
     two classes and all are numerically 0 or 1. Keys with more than ``max_classes``
     classes get status ``too_many_classes`` and null classes; at most
-    ``max_classes + 1`` classes per key ever leave a map task.
+    ``max_classes + 1`` classes per key ever leave a map task. A key whose values are all
+    null has no classes and counts as binary.
     """
     user_keys = list(keys)
     keys = user_keys or ["_one"]
@@ -113,11 +114,11 @@ def detect_task(df: DataFrame, keys: Sequence[str] = (), score: str = SCORE, lab
         return c.cast("string")
 
     values = df.select(*keys, F.explode(F.array(norm(quoted(score)), norm(quoted(label)))).alias("cls")) \
-        .where(F.col("cls").isNotNull()).select(*keys, "cls").distinct()
+        .distinct()
     w = Window.partitionBy(*keys).orderBy("cls")
-    limited = values.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= max_classes + 1)
+    limited = values.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= max_classes + 2)
     listed = limited.groupBy(*keys).agg(F.sort_array(F.collect_list("cls")).alias("_classes"))
-    counted = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counted = values.groupBy(*keys).agg(F.count("cls").alias("_n"))
     per_key = listed.join(counted, keys, "inner")
     binary = (F.col("_n") <= 2) & F.forall("_classes", lambda c: c.try_cast("double").isin(0.0, 1.0))
     too_many = F.col("_n") > max_classes

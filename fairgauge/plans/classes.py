@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairgauge.operators.joins import join_small
-from fairgauge.operators.roles import detect_task
 from fairgauge.operators.verdicts import recalculate_fairness
 from fairgauge.plans.audit import AuditResult, audit_multiclass, bind_text_roles
 from fairgauge.sources.tables import read_table
@@ -34,12 +33,12 @@ def model_audit(spark: SparkSession, folder: str, **options) -> AuditResult:
 def binarize_one_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per prediction and class of its model, with 0/1 score and label.
 
-    The per-model class list is small (bounded by the class cap per model) and is
-    broadcast after a size check, so the hot model's rows are never shuffled.
+    Every class counts, however many a model has. The class list is joined by broadcast
+    after a size check, so the hot model's rows are usually not shuffled.
     """
     df = predictions(spark, folder)
-    classes = detect_task(df, KEYS, common_type="string").select(
-        "model_id", F.explode("classes").alias("class"))
+    classes = df.select("model_id", F.explode(F.array("score", "label_value")).alias("class")) \
+        .where(F.col("class").isNotNull()).distinct()
     joined = join_small(df.select("prediction_id", "model_id", "score", "label_value"), classes.cache(), KEYS)
     return joined.select(
         "prediction_id", "model_id", "class",

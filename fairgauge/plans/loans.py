@@ -57,7 +57,7 @@ def histogram(spark: SparkSession, folder: str) -> DataFrame:
 def cramers_v(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded V and n for a fixed list of column pairs."""
     counts = association.pair_counts(loans(spark, folder), [], PAIRS)
-    return association.cramers_v(counts).select("column_a", "column_b", "n", "cramers_v")
+    return association.every_pair(association.cramers_v(counts), PAIRS).select("column_a", "column_b", "n", "cramers_v")
 
 
 def association_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +123,7 @@ def proxy_scan_protected(spark: SparkSession, folder: str) -> DataFrame:
     cat = eligible(counts)["categorical_like"]
     protected = [p for p in PROTECTED if p in cat]
     pairs = [(p, o) for p in protected for o in cat if o != p]
-    v = association.cramers_v(association.pair_counts(df, [], pairs))
+    v = association.every_pair(association.cramers_v(association.pair_counts(df, [], pairs)), pairs)
     return v.select(F.col("column_a").alias("protected_column"), F.col("column_b").alias("other_column"),
                     "cramers_v", association.proxy_level(F.col("cramers_v")).alias("proxy_level"))
 

@@ -9,6 +9,7 @@ from fairgauge.functions.rates import ratio
 from fairgauge.operators.counts import binary_cells, finish_counts, long_groups
 from fairgauge.operators.disparity import add_disparities
 from fairgauge.operators.metrics import add_rates
+from fairgauge.functions.dates import utc_date
 from fairgauge.operators.roles import LABEL, SCORE, bind_roles
 from fairgauge.operators.verdicts import add_parities, fairness_by_attribute
 from fairgauge.plans.cases import ATTRIBUTES, cases
@@ -17,7 +18,7 @@ MONTH_KEYS = ["model_id", "month"]
 
 
 def _monthly(spark: SparkSession, folder: str) -> DataFrame:
-    df = cases(spark, folder).withColumn("month", F.to_date(F.date_trunc("month", F.col("scored_at"))))
+    df = cases(spark, folder).withColumn("month", F.trunc(utc_date(F.col("scored_at")), "month"))
     bound = bind_roles(df, ATTRIBUTES, keep=MONTH_KEYS)
     counts = finish_counts(binary_cells(bound, ATTRIBUTES, MONTH_KEYS), MONTH_KEYS, valid_by=["model_id"])
     judged = add_parities(add_disparities(add_rates(counts, MONTH_KEYS), MONTH_KEYS, significance=False))

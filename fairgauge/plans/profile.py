@@ -91,16 +91,9 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, min_group_size:
         if name == "associations":
             return association.association_matrix(spark, result.pair_counts, groups()["categorical_like"])
         if name == "numeric_stats":
-            numeric = groups()["numeric"]
-            if not numeric:
-                return spark.createDataFrame([], "column_name string, n_non_null long, min double, max double, "
-                                                 "mean double, std double, median double")
-            return C.numeric_stats(df, numeric, exact_median)
+            return C.numeric_stats(df, groups()["numeric"], exact_median)
         if name == "histograms":
-            numeric = groups()["numeric"]
-            if not numeric:
-                return spark.createDataFrame([], "column_name string, bin long, x0 double, x1 double, count long")
-            return C.histogram(df, numeric)
+            return C.histogram(df, groups()["numeric"])
         if name == "crosstabs":
             cat, cross_cols = groups()["categorical_like"], groups()["crosstab"]
             if set(cross_cols) <= set(cat):

@@ -27,9 +27,9 @@ TABLES = ["scored_cases", "class_predictions"]
 def _groups(df: DataFrame, attributes: list[str], common_type: str) -> DataFrame:
     """Per model, class and group: counts and rates, binary models with a null class."""
     keys = ["model_id"]
-    tasks = detect_task(df, keys, common_type=common_type).select("model_id", "task", "status")
-    binary_models = tasks.where((F.col("task") == "binary") & (F.col("status") == "ok")).select("model_id")
-    multi_models = tasks.where((F.col("task") == "multiclass") & (F.col("status") == "ok")).select("model_id")
+    tasks = detect_task(df, keys, common_type=common_type).select("model_id", "task")
+    binary_models = tasks.where(F.col("task") == "binary").select("model_id")
+    multi_models = tasks.where(F.col("task") == "multiclass").select("model_id")
     bound = bind_roles(df, attributes, keep=keys).join(binary_models, keys, "left_semi")
     binary = add_rates(finish_counts(binary_cells(bound, attributes, keys), keys), keys) \
         .withColumn("class", F.lit(None).cast("string"))
@@ -89,7 +89,7 @@ def audit_requests(requests: DataFrame, tables: dict[str, DataFrame],
     unknown = chosen.join(groups.select("model_id", "attribute_name", "attribute_value"),
                           ["model_id", "attribute_name", "attribute_value"], "left_anti") \
         .groupBy("request_id").agg(F.concat(F.lit("unknown reference value "),
-                                            F.first("attribute_value")).alias("_bad_ref"))
+                                            F.coalesce(F.min("attribute_value"), F.lit("null"))).alias("_bad_ref"))
     req = req.join(unknown, "request_id", "left").withColumn("_error", F.coalesce("_error", "_bad_ref"))
 
     ok = req.where(F.col("_error").isNull()).select(

@@ -73,7 +73,7 @@ def upload_audit(spark: SparkSession, folder: str) -> tuple[AuditResult, DataFra
     Returns the audit (keyed by upload_id) and the refused uploads with a reason.
     """
     parsed = parsed_uploads(spark, folder)
-    has_all = F.forall(F.array(*[F.lit(n) for n in AUDIT_NEEDS]), lambda n: F.array_contains(F.col("header"), n))
+    has_all = F.forall(F.array(*[F.lit(n) for n in AUDIT_NEEDS]), lambda n: F.coalesce(F.array_contains("header", n), F.lit(False)))
     usable = parsed.where(~F.col("malformed") & has_all & (F.col("line_no") > 1))
     rows = usable.select(
         "upload_id", *[U.field(a).alias(a) for a in AUDIT_ATTRIBUTES],

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>", "#N/A",
                "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 
-# A comma is a separator when an even number of double quotes follows it on the line.
-SPLIT_PATTERN = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 BOM = "﻿"
@@ -32,6 +30,16 @@ class ParsedUploads:
     lines: DataFrame
 
 
+def split_fields(line: Column) -> Column:
+    """The fields of a line: split at the commas that follow an even number of double quotes.
+
+    A line holds no newline, so newlines mark the separating commas; the time taken is in
+    proportion to the line's length.
+    """
+    pieces = F.transform(F.split(line, '"', -1), lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", "\n")).otherwise(p))
+    return F.split(F.array_join(pieces, '"'), "\n", -1)
+
+
 def field_value(field: Column) -> Column:
     """Unquote a field (enclosing quotes go, a doubled quote is one) and null the null tokens."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
@@ -55,7 +63,7 @@ def parse_lines(raw_lines: DataFrame) -> DataFrame:
     lines = lines.withColumn("_text", F.when((F.col("line_no") == 1) & F.col("_utf8"),
                                              F.regexp_replace("_text", "^" + BOM, "")).otherwise(F.col("_text")))
     lines = lines.withColumn("_text", F.regexp_replace("_text", "\r$", ""))
-    fields = F.transform(F.split("_text", SPLIT_PATTERN, -1), field_value)
+    fields = F.transform(split_fields(F.col("_text")), field_value)
     lines = lines.withColumn("fields", fields).withColumn("n_fields", F.size("fields"))
     header = F.first(F.when(F.col("line_no") == 1, F.col("fields")), ignorenulls=True).over(w)
     lines = lines.withColumn("header", header)

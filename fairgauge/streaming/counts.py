@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fairgauge.functions.dates import utc_date
 from fairgauge.operators.counts import long_groups
 from fairgauge.operators.roles import LABEL, SCORE, bind_roles
 from fairgauge.streaming.upserts import batch_writer, read_latest
@@ -74,7 +75,7 @@ def daily_fpr_stream(stream: DataFrame, attributes: Sequence[str], days: int = 3
            .groupBy(F.window("scored_at", "1 day").alias("w"), *GROUP)
            .agg(F.count(F.lit(1)).alias("rows"), F.count_if((s == 1.0) & (lab == 0.0)).alias("fp"),
                 F.count_if((s == 0.0) & (lab == 0.0)).alias("tn")))
-    return agg.select(F.to_date(F.col("w.start")).alias("day"), *GROUP, "rows", "fp", "tn")
+    return agg.select(utc_date(F.col("w.start")).alias("day"), *GROUP, "rows", "fp", "tn")
 
 
 def start_daily_fpr(spark: SparkSession, source: str, schema: StructType, table: str, late_table: str,

@@ -8,39 +8,22 @@ import pytest
 
 from fairgauge import audit, profile
 from fairgauge.operators import association, columns
-from fairgauge.operators.roles import bind_roles
-from fairgauge.plans.audit import audit_binary
-
-
-@pytest.fixture(scope="module")
-def multiclass_rows(spark):
-    rng = random.Random(7)
-    rows = []
-    for _ in range(1200):
-        label = rng.choice("ABC")
-        score = label if rng.random() > 0.4 else rng.choice("ABC")
-        rows.append((rng.choice(["M", "F"]), rng.choice(["Norte", "Centro", "Sur"]), label, score))
-    # Odd rows: null score, null label and a null attribute.
-    rows += [("M", "Sur", "A", None), ("F", None, None, "B"), (None, "Norte", "C", "C")]
-    return spark.createDataFrame(rows, "genero string, region string, label_value string, score string")
-
-
-def test_each_class_equals_its_manual_binarization(spark, multiclass_rows):
-    from pyspark.sql import functions as F
-    result = audit(multiclass_rows, ["genero", "region"])
-    assert result.metadata["classes"] == ["A", "B", "C"]
-    got = {(r["class"], r.attribute_name, r.attribute_value): r for r in result.group_counts.collect()}
-    for c in "ABC":
-        manual = multiclass_rows.select(
-            "genero", "region",
-            F.coalesce((F.col("score") == c).cast("double"), F.lit(0.0)).alias("score"),
-            F.coalesce((F.col("label_value") == c).cast("double"), F.lit(0.0)).alias("label_value"))
-        want = audit_binary(bind_roles(manual, ["genero", "region"]), ["genero", "region"]).group_counts.collect()
-        for r in want:
-            g = got[(c, r.attribute_name, r.attribute_value)]
-            assert (g.tp, g.fp, g.tn, g.fn, g.group_size) == (r.tp, r.fp, r.tn, r.fn, r.group_size)
-    overall = result.fairness_overall.collect()
-    assert {r.attribute_name for r in overall} == {"genero", "region"}
+
+
+# How often inspectors of two shifts gave parcels each grade (label, score), made up for the test.
+GRADES = {"day": {("fragile", "fragile"): 8, ("fragile", "heavy"): 2, ("heavy", "heavy"): 5, ("plain", "heavy"): 1,
+                  ("plain", "plain"): 14, (None, "plain"): 1},
+          "night": {("fragile", "fragile"): 3, ("heavy", "fragile"): 4, ("plain", "plain"): 6, ("plain", None): 2}}
+
+
+def test_one_vs_rest_counts_of_each_class(spark):
+    rows = [(shift, label, score) for shift, cells in GRADES.items() for (label, score), n in cells.items() for _ in range(n)]
+    result = audit(spark.createDataFrame(rows, "shift string, label_value string, score string"), ["shift"])
+    assert result.metadata["classes"] == ["fragile", "heavy", "plain"]
+    got = {(r["class"], r.attribute_value): (r.tp, r.fp, r.tn, r.fn) for r in result.group_counts.collect()}
+    assert got == {("fragile", "day"): (8, 0, 21, 2), ("heavy", "day"): (5, 3, 23, 0), ("plain", "day"): (14, 1, 15, 1),
+                   ("fragile", "night"): (3, 4, 8, 0), ("heavy", "night"): (0, 0, 11, 4), ("plain", "night"): (6, 0, 7, 2)}
+    assert {r.attribute_name for r in result.fairness_overall.collect()} == {"shift"}
 
 
 def test_two_text_classes_are_multiclass(spark):
@@ -58,16 +41,10 @@ def test_cramers_v_bounds(spark):
 
 
 def test_proxy_alert_names_the_pair(spark):
-    rng = random.Random(0)
-    level = {"A": "alto", "B": "medio", "C": "bajo", "D": "bajo"}
-    rows = []
-    for _ in range(600):
-        c = rng.choice("ABCD")
-        rows.append((c, level[c], rng.randint(0, 1), rng.randint(0, 1)))
-    df = spark.createDataFrame(rows, "comuna string, nse string, label_value long, score long")
-    alerts = profile(df).alerts.collect()
-    proxies = [(a.column_a, a.column_b) for a in alerts if a.type == "proxy"]
-    assert proxies == [("comuna", "nse")]
+    plants = ["oak", "elm", "moss", "fern", "reed"]
+    rows = [(plants[i % 5], "tree" if i % 5 < 2 else "low", "wet" if i // 5 % 2 else "dry") for i in range(400)]
+    alerts = profile(spark.createDataFrame(rows, "plant string, form string, soil string")).alerts.collect()
+    assert [(a.column_a, a.column_b) for a in alerts if a.type == "proxy"] == [("plant", "form")]
 
 
 def test_kinds_by_distinct_count(spark):

@@ -89,11 +89,12 @@ def test_unknown_method_and_low_tolerance_refused(spark):
         audit(df, ["a"], fairness_threshold=0.8)
 
 
-def test_minimum_size_changes_attribute_verdict(spark):
-    data = [("H", 1.0, 0)] * 30 + [("H", 0.0, 0)] * 120 + [("H", 1.0, 1)] * 150 + [("M", 1.0, 0)] * 5
-    df = make(spark, data, "sexo string, score double, label_value long")
-    assert audit(df, ["sexo"], min_group_size=50).fairness_summary.first().fairness_conclusion == "Fair"
-    assert audit(df, ["sexo"], min_group_size=0).fairness_summary.first().fairness_conclusion == "Unfair"
+def test_groups_below_the_minimum_size_do_not_decide(spark):
+    even = [(1.0, 1)] * 24 + [(1.0, 0)] * 6 + [(0.0, 0)] * 24 + [(0.0, 1)] * 6
+    data = [(depot, *row) for depot in ("east", "west") for row in even] + [("port", 1.0, 0)] * 7 + [("port", 0.0, 0)]
+    df = make(spark, data, "depot string, score double, label_value long")
+    verdict = lambda size: audit(df, ["depot"], min_group_size=size).fairness_summary.first().fairness_conclusion
+    assert (verdict(9), verdict(8)) == ("Fair", "Unfair")
 
 
 def test_recalculation_is_idempotent_and_monotone(spark):
@@ -105,4 +106,4 @@ def test_recalculation_is_idempotent_and_monotone(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     strict = recalculate_fairness(bias, [], 1.1, 50)["fairness_summary"].first().fairness_conclusion
     loose = recalculate_fairness(bias, [], 2.0, 50)["fairness_summary"].first().fairness_conclusion
-    assert (strict, loose) in {("Unfair", "Fair"), ("Unfair", "Unfair"), ("Fair", "Fair")}
+    assert (strict, loose) == ("Unfair", "Fair")
