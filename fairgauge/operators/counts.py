@@ -121,9 +121,10 @@ def multiclass_cells(df: DataFrame, attributes: Sequence[str], keys: Sequence[st
     s, l = F.col(SCORE), F.col(LABEL)
     items = F.array(
         F.struct(s.alias("cls"), F.lit(1).alias("is_pred"), F.lit(0).alias("is_true"),
-                 F.when(s == l, 1).otherwise(0).alias("diag"), F.lit(1).alias("row")),
+                 F.when(s == l, 1).otherwise(0).alias("diag"), F.when(s != l, 1).otherwise(0).alias("miss"),
+                 F.lit(1).alias("row")),
         F.struct(l.alias("cls"), F.lit(0).alias("is_pred"), F.lit(1).alias("is_true"),
-                 F.lit(0).alias("diag"), F.lit(0).alias("row")),
+                 F.lit(0).alias("diag"), F.lit(0).alias("miss"), F.lit(0).alias("row")),
     )
     marg = (
         long_groups(df, attributes, [*keys, SCORE, LABEL])
@@ -133,12 +134,35 @@ def multiclass_cells(df: DataFrame, attributes: Sequence[str], keys: Sequence[st
             F.sum("is_pred").cast("long").alias("n_pred"),
             F.sum("is_true").cast("long").alias("n_true"),
             F.sum("diag").cast("long").alias("n_diag"),
+            F.sum("miss").cast("long").alias("n_miss"),
             F.sum("row").cast("long").alias("n_rows"),
         )
     )
     return marg
 
 
+def margin_tasks(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: ``binary``, whether its classes are at most two and all numerically 0 or 1."""
+    return cells.groupBy(*keys).agg(
+        ((F.count_distinct("cls") <= 2)
+         & F.coalesce(F.bool_and(F.coalesce(F.col("cls").try_cast("double").isin(0.0, 1.0), F.col("cls").isNull())),
+                      F.lit(True))).alias("binary"))
+
+
+def binary_counts(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Confusion counts of binary keys from their class margins; a row lacking score or label is in no cell."""
+    value = F.col("cls").try_cast("double")
+
+    def total(cls: float, column: str) -> Column:
+        return F.coalesce(F.sum(F.when(value == cls, F.col(column))), F.lit(0)).alias(
+            {(1.0, "n_diag"): "tp", (1.0, "n_miss"): "fp", (0.0, "n_diag"): "tn", (0.0, "n_miss"): "fn"}[cls, column])
+
+    sums = cells.groupBy(*keys, *GROUP_KEYS, ORDER).agg(
+        total(1.0, "n_diag"), total(1.0, "n_miss"), total(0.0, "n_diag"), total(0.0, "n_miss"),
+        F.sum("n_rows").alias("rows"), F.sum(F.lit(0)).alias(INVALID))
+    return finish_counts(sums, keys)
+
+
 def multiclass_counts(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Expand class margins into per-class confusion counts for every group.
 

@@ -10,34 +10,46 @@ request that fails validation gets one error row and does not stop the others.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairgauge.functions.rates import DECIDING_METRICS
-from fairgauge.operators.counts import ORDER, binary_cells, finish_counts, multiclass_cells, multiclass_counts
+from fairgauge.operators.counts import ORDER, binary_counts, margin_tasks, multiclass_cells, multiclass_counts
 from fairgauge.operators.metrics import add_rates
 from fairgauge.operators.reference import METHODS
-from fairgauge.operators.roles import LABEL, SCORE, bind_roles, class_values, detect_task
-from fairgauge.sources.tables import read_table
+from fairgauge.operators.roles import LABEL, SCORE, class_values
+from fairgauge.operators.verdicts import any_unfair, reliable_groups
+from fairgauge.sources.tables import read_table, written
 
 DEFAULT_TOLERANCE = 1.25
 TABLES = ["scored_cases", "class_predictions"]
 
 
-def _groups(df: DataFrame, attributes: list[str], common_type: str) -> DataFrame:
+@dataclass
+class RequestAudits:
+    """``groups``: every group of every accepted request, judged; ``accepted`` request attributes; ``refused`` requests."""
+
+    groups: DataFrame
+    accepted: DataFrame
+    refused: DataFrame
+
+
+def _margins(df: DataFrame, attributes: list[str], common_type: str) -> DataFrame:
+    """Class margins per model and group: the one pass over the predictions."""
+    text = class_values(df.select("model_id", *attributes, SCORE, LABEL), common_type=common_type)
+    return written(multiclass_cells(text, attributes, ["model_id"]), "class-margins")
+
+
+def _groups(cells: DataFrame) -> DataFrame:
     """Per model, class and group: counts and rates, binary models with a null class."""
     keys = ["model_id"]
-    tasks = detect_task(df, keys, common_type=common_type).select("model_id", "task")
-    binary_models = tasks.where(F.col("task") == "binary").select("model_id")
-    multi_models = tasks.where(F.col("task") == "multiclass").select("model_id")
-    bound = bind_roles(df, attributes, keep=keys).join(binary_models, keys, "left_semi")
-    binary = add_rates(finish_counts(binary_cells(bound, attributes, keys), keys), keys) \
+    tasks = margin_tasks(cells, keys)
+    binary = add_rates(binary_counts(cells.join(tasks.where("binary"), keys, "left_semi"), keys), keys) \
         .withColumn("class", F.lit(None).cast("string"))
-    text = class_values(df.select("model_id", *attributes, SCORE, LABEL), common_type=common_type) \
-        .join(multi_models, keys, "left_semi")
-    multi = add_rates(multiclass_counts(multiclass_cells(text, attributes, keys), keys), [*keys, "class"])
-    cols = ["model_id", "class", "attribute_name", "attribute_value", ORDER, "group_size", "tp", "fp", "tn", "fn",
-            *DECIDING_METRICS]
+    multi = add_rates(multiclass_counts(cells.join(tasks.where("NOT binary"), keys, "left_semi"), keys), [*keys, "class"])
+    cols = ["model_id", "class", "attribute_name", "attribute_value", ORDER, "group_size", *DECIDING_METRICS]
     return binary.select(*cols).unionByName(multi.select(*cols))
 
 
@@ -46,29 +58,29 @@ def _in_list(values: list[str]) -> Column:
 
 
 def audit_requests(requests: DataFrame, tables: dict[str, DataFrame],
-                   common_types: dict[str, str]) -> DataFrame:
-    """One row per request and protected attribute (or one error row per refused request).
+                   common_types: dict[str, str]) -> RequestAudits:
+    """Judge every group of every request by the request's own parameters, or say why it is refused.
 
     ``tables`` maps a table name to its predictions (``model_id``, ``score``,
     ``label_value`` and attributes); a model is audited from the first table that
     holds it.
     """
     asked = sorted({a for r in requests.select(F.explode("protected")).distinct().collect() for a in r})
-    groups = None
-    homes = None
+    margins = homes = None
     names = []
     for name, df in tables.items():
         attrs = [a for a in asked if a in df.columns and a not in ("model_id", SCORE, LABEL)]
-        g = _groups(df, attrs, common_types[name]) if attrs else None
-        home = df.select("model_id").distinct().withColumn("_table", F.lit(name))
+        cells = _margins(df, attrs, common_types[name]) if attrs else None
+        home = (df if cells is None else cells).select("model_id").distinct().withColumn("_table", F.lit(name))
         if homes is not None:
             home = home.join(homes.select("model_id"), "model_id", "left_anti")
-            if g is not None:
-                g = g.join(home.select("model_id"), "model_id", "left_semi")
+            if cells is not None:
+                cells = cells.join(home.select("model_id"), "model_id", "left_semi")
         homes = home if homes is None else homes.unionByName(home)
-        if g is not None:
-            groups = g if groups is None else groups.unionByName(g)
-        names.append((name, [c for c in df.columns]))
+        if cells is not None:
+            margins = cells if margins is None else margins.unionByName(cells)
+        names.append((name, df.columns))
+    groups = written(_groups(margins), "request-groups")
     table_columns = F.coalesce(*[F.when(F.col("_table") == n, _in_list(cols)) for n, cols in names])
 
     req = requests.join(homes, "model_id", "left").withColumn(
@@ -94,7 +106,7 @@ def audit_requests(requests: DataFrame, tables: dict[str, DataFrame],
 
     ok = req.where(F.col("_error").isNull()).select(
         "request_id", "model_id", "ref_method", "_tau", "min_group_size", "ref_groups",
-        F.explode("protected").alias("attribute_name"))
+        F.explode(F.array_distinct("protected")).alias("attribute_name"))
     choice = F.filter("ref_groups", lambda c: c["attribute"] == F.col("attribute_name"))
     ok = ok.withColumn("_choice", F.when(F.size(choice) > 0, choice[0]["value"]))
     g = ok.join(groups, ["model_id", "attribute_name"])
@@ -104,14 +116,15 @@ def audit_requests(requests: DataFrame, tables: dict[str, DataFrame],
     order = F.struct((method == "custom") & ~is_chosen,
                      F.when(method == "minority", F.col("group_size")).otherwise(-F.col("group_size")),
                      F.col(ORDER), F.col("attribute_value"))
-    row = F.struct(*[F.col(m) for m in DECIDING_METRICS])
+    row = F.struct("attribute_value", *[F.col(m) for m in DECIDING_METRICS])
     common = F.min_by(row, order).over(scope)
     cols = {}
     for m in DECIDING_METRICS:
-        own = F.min_by(F.col(m), F.struct(F.col(m).isNull(), F.col(m), F.col(ORDER), F.col("attribute_value"))) \
+        own = F.min_by(row, F.struct(F.col(m).isNull(), F.col(m), F.col(ORDER), F.col("attribute_value"))) \
             .over(scope)
-        ref = F.when(method == "best_performance", own).otherwise(common[m])
-        cols[f"{m}_disparity"] = F.try_divide(F.col(m), ref)
+        ref = F.when(method == "best_performance", own).otherwise(common)
+        cols[f"{m}_ref_value"] = ref["attribute_value"]
+        cols[f"{m}_disparity"] = F.try_divide(F.col(m), ref[m])
     g = g.withColumns(cols)
     outside = None
     for m in DECIDING_METRICS:
@@ -119,21 +132,33 @@ def audit_requests(requests: DataFrame, tables: dict[str, DataFrame],
         o = F.coalesce((d < F.lit(1.0) / F.col("_tau")) | (d > F.col("_tau")), F.lit(False))
         outside = o if outside is None else outside | o
     small = F.col("group_size") < F.col("min_group_size")
-    g = g.withColumn("_unfair", outside).withColumn("_small", small) \
-        .withColumn("_kept", F.bool_and("_small").over(scope) | ~F.col("_small"))
-    verdicts = g.groupBy("request_id", "attribute_name").agg(
-        F.when(F.bool_or(F.col("_kept") & F.col("_unfair")), "Unfair").otherwise("Fair").alias("fairness_conclusion"))
-    attrs = ok.select("request_id", "attribute_name").distinct()
-    good = attrs.join(verdicts, ["request_id", "attribute_name"], "left").select(
+    g = g.withColumn("insufficient_sample", F.col("group_size") < F.col("min_group_size")) \
+        .withColumn("fairness_conclusion", F.when(outside, "Unfair").otherwise("Fair"))
+    refused = req.where(F.col("_error").isNotNull()).select("request_id", F.col("_error").alias("error"))
+    return RequestAudits(g, ok.select("request_id", "attribute_name"), refused)
+
+
+def _submitted(spark: SparkSession, folder: str) -> RequestAudits:
+    return audit_requests(read_table(spark, folder, "audit_requests"),
+                          {t: read_table(spark, folder, t) for t in TABLES},
+                          {"scored_cases": "double", "class_predictions": "string"})
+
+
+def audit_request_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """One verdict per request and protected attribute, or one error row per refused request."""
+    audits = _submitted(spark, folder)
+    kept = reliable_groups(audits.groups, ["request_id", "class"])
+    verdicts = kept.groupBy("request_id", "attribute_name").agg(any_unfair("fairness_conclusion"))
+    good = audits.accepted.join(verdicts, ["request_id", "attribute_name"], "left").select(
         "request_id", "attribute_name", F.lit("ok").alias("status"), F.lit(None).cast("string").alias("error"),
         "fairness_conclusion")
-    bad = req.where(F.col("_error").isNotNull()).select(
-        "request_id", F.lit(None).cast("string").alias("attribute_name"), F.lit("error").alias("status"),
-        F.col("_error").alias("error"), F.lit(None).cast("string").alias("fairness_conclusion"))
-    return good.unionByName(bad)
+    return good.unionByName(audits.refused.select(
+        "request_id", F.lit(None).cast("string").alias("attribute_name"), F.lit("error").alias("status"), "error",
+        F.lit(None).cast("string").alias("fairness_conclusion")))
 
 
-def audit_request_batch(spark: SparkSession, folder: str) -> DataFrame:
-    requests = read_table(spark, folder, "audit_requests")
-    tables = {t: read_table(spark, folder, t) for t in TABLES}
-    return audit_requests(requests, tables, {"scored_cases": "double", "class_predictions": "string"})
+def audit_request_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The bias table behind every accepted request, under that request's own parameters."""
+    return _submitted(spark, folder).groups.select(
+        "request_id", "class", "attribute_name", "attribute_value", "group_size", *DECIDING_METRICS, "fpr_ref_value",
+        *[f"{m}_disparity" for m in DECIDING_METRICS], "insufficient_sample", "fairness_conclusion")

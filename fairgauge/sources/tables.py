@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairgauge.session import scratch_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``{folder}/{name}.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    For small aggregates that several later steps read: the input is scanned once, nothing
+    stays cached, and a lost executor costs no more than a reread.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
