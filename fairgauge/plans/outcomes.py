@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fairgauge.operators.outcomes import current_rows, merge_outcomes
 from fairgauge.operators.roles import bind_roles
@@ -12,10 +11,11 @@ from fairgauge.plans.cases import ATTRIBUTES, GROUP, KEYS, cases
 from fairgauge.sources.tables import read_table
 
 AUDIT_COLUMNS = [*GROUP, "group_size", "tp", "fp", "tn", "fn", "fpr", "fpr_disparity", "fairness_conclusion"]
+CASE_COLUMNS = ["case_id", "entity_id", "model_id", "loaded_at", *ATTRIBUTES, "score", "label_value"]
 
 
 def current_cases(spark: SparkSession, folder: str) -> DataFrame:
-    return current_rows(cases(spark, folder))
+    return current_rows(cases(spark, folder), columns=CASE_COLUMNS)
 
 
 def merged_cases(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -29,7 +29,10 @@ def merge_late_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return merged_cases(spark, folder)[1]
+    """Late outcomes whose case is unknown, as they came."""
+    known = cases(spark, folder).select("case_id")
+    return read_table(spark, folder, "case_outcomes").join(known, "case_id", "left_anti") \
+        .select("case_id", "observed_at", "label_value", "source")
 
 
 def _audit(rows: DataFrame) -> DataFrame:
@@ -51,7 +54,3 @@ def audit_latest_score_per_case(spark: SparkSession, folder: str) -> DataFrame:
 def write_merged(merged: DataFrame, path: str) -> None:
     """Write the merged cases table; rewriting with the same inputs yields the same files' rows."""
     merged.write.mode("overwrite").parquet(path)
-
-
-def month_of(ts: str) -> F.Column:
-    return F.to_date(F.date_trunc("month", F.col(ts)))

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairgauge.operators.columns import role_hint
 from fairgauge.operators.counts import binary_cells, finish_counts
 from fairgauge.operators.roles import LABEL, SCORE
-from fairgauge.plans.audit import AuditResult, judge
+from fairgauge.plans.audit import judge
 from fairgauge.sources import uploads as U
 from fairgauge.sources.tables import read_table
 
 AUDIT_ATTRIBUTES = ["race", "sex", "age_cat"]
 AUDIT_NEEDS = [*AUDIT_ATTRIBUTES, "score", "label_value"]
+FILE_TABLES = ["upload_lines", "partner_lines"]
 PREVIEW_ROWS = 5
 
 
@@ -31,9 +34,55 @@ def quarantined_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return U.quarantine(parsed_uploads(spark, folder))
 
 
+def over_all_files(spark: SparkSession, folder: str, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``job`` over the parsed lines of own and partner uploads, with the table's name in front as ``source``."""
+    parts = [job(U.parse_lines(read_table(spark, folder, t))).select(F.lit(t).alias("source"), "*") for t in FILE_TABLES]
+    return parts[0].unionByName(parts[1])
+
+
 def upload_schemas(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parsed_uploads(spark, folder)
-    return U.schemas(U.cells(parsed), parsed)
+    """The inferred type of every column of every well-formed upload."""
+    return over_all_files(spark, folder, lambda parsed: U.schemas(U.cells(parsed), parsed))
+
+
+def lacking_columns() -> Column:
+    """The columns an audit needs that the header does not name."""
+    return F.filter(F.array(*[F.lit(n) for n in AUDIT_NEEDS]), lambda n: ~F.array_contains("header", n))
+
+
+def prediction_rows(parsed: DataFrame) -> DataFrame:
+    """The data lines of every well-formed upload that has all columns of an audit, typed."""
+    return parsed.where(~F.col("malformed") & (F.col("line_no") > 1) & (F.size(lacking_columns()) == 0)).select(
+        "upload_id", "line_no", *[U.field(a).alias(a) for a in AUDIT_ATTRIBUTES],
+        U.number_field(SCORE).alias(SCORE), U.number_field(LABEL).alias(LABEL))
+
+
+def load_prediction_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per prediction of every usable file, ready to audit."""
+    return over_all_files(spark, folder, prediction_rows)
+
+
+def refusals(parsed: DataFrame) -> DataFrame:
+    """Uploads that no audit can take: malformed, lacking a column, or not binary, in this order."""
+    def odd(name: str) -> Column:
+        value = U.number_field(name)
+        return F.when(F.bool_or((F.col("line_no") > 1) & value.isNotNull() & ~value.isin(0.0, 1.0)), F.lit(name))
+
+    files = parsed.groupBy("upload_id").agg(
+        F.min("file_name").alias("file_name"), F.bool_or("malformed").alias("malformed"),
+        F.min("header").alias("header"), F.array_compact(F.array(odd(SCORE), odd(LABEL))).alias("odd"))
+    lacking = lacking_columns()
+    reason = F.when(F.col("malformed"), "malformed").when(F.size(lacking) > 0, "missing_column") \
+        .when(F.size("odd") > 0, "not_binary")
+    columns = F.when(F.col("malformed"), F.array().cast("array<string>")).when(F.size(lacking) > 0, lacking) \
+        .otherwise(F.col("odd"))
+    return files.select("upload_id", "file_name", reason.alias("reason"), columns.alias("problem_columns")) \
+        .where("reason IS NOT NULL")
+
+
+def refused_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads left out of the per-upload audit, each with the reason."""
+    return over_all_files(spark, folder, refusals)
 
 
 def preview_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,36 +116,10 @@ def profile_uploads(spark: SparkSession, folder: str) -> DataFrame:
                       role_hint().alias("role_hint"))
 
 
-def upload_audit(spark: SparkSession, folder: str) -> tuple[AuditResult, DataFrame]:
-    """Audit every well-formed upload holding race, sex, age_cat, score and label_value.
-
-    Returns the audit (keyed by upload_id) and the refused uploads with a reason.
-    """
-    parsed = parsed_uploads(spark, folder)
-    has_all = F.forall(F.array(*[F.lit(n) for n in AUDIT_NEEDS]), lambda n: F.coalesce(F.array_contains("header", n), F.lit(False)))
-    usable = parsed.where(~F.col("malformed") & has_all & (F.col("line_no") > 1))
-    rows = usable.select(
-        "upload_id", *[U.field(a).alias(a) for a in AUDIT_ATTRIBUTES],
-        U.field("score").try_cast("double").alias(SCORE), U.field("label_value").try_cast("double").alias(LABEL))
-    rows = rows.withColumns({SCORE: F.nanvl(SCORE, F.lit(None).cast("double")),
-                             LABEL: F.nanvl(LABEL, F.lit(None).cast("double"))})
-    cells = binary_cells(rows, AUDIT_ATTRIBUTES, ["upload_id"]).cache()
-    counts = finish_counts(cells, ["upload_id"], only_valid=True)
-    bad_values = cells.groupBy("upload_id").agg(F.sum("_invalid").alias("bad")).where(F.col("bad") > 0) \
-        .select("upload_id", F.lit("score or label_value holds values other than 0 and 1").alias("reason"))
-    first = parsed.where(F.col("line_no") == 1)
-    refused = (first.where("malformed").select("upload_id", F.lit("malformed: field counts differ").alias("reason"))
-               .unionByName(first.where(~F.col("malformed") & ~has_all).select(
-                   "upload_id", F.lit("missing one of race, sex, age_cat, score, label_value").alias("reason")))
-               .unionByName(bad_values))
-    return judge(counts, ["upload_id"]), refused
-
-
 def audit_each_upload(spark: SparkSession, folder: str) -> DataFrame:
-    result, _ = upload_audit(spark, folder)
-    return result.bias_metrics.select("upload_id", "attribute_name", "attribute_value", "group_size", "tp", "fp",
-                                      "tn", "fn", "fpr", "fpr_disparity", "fairness_conclusion")
-
-
-def refused_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return upload_audit(spark, folder)[1]
+    """Audit every upload of binary predictions on its own."""
+    rows = prediction_rows(parsed_uploads(spark, folder))
+    counts = finish_counts(binary_cells(rows, AUDIT_ATTRIBUTES, ["upload_id"]), ["upload_id"])
+    return judge(counts, ["upload_id"]).bias_metrics.select(
+        "upload_id", "attribute_name", "attribute_value", "group_size", "tp", "fp", "tn", "fn", "fpr", "fpr_disparity",
+        "fairness_conclusion")

@@ -9,8 +9,6 @@ partition group grows with the number of uploads.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +21,6 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 BOM = "﻿"
 
 
-@dataclass
-class ParsedUploads:
-    """Line-level parse: one row per line with the header and the nulled fields."""
-
-    lines: DataFrame
-
-
 def split_fields(line: Column) -> Column:
     """The fields of a line: split at the commas that follow an even number of double quotes.
 
@@ -40,11 +31,16 @@ def split_fields(line: Column) -> Column:
     return F.split(F.array_join(pieces, '"'), "\n", -1)
 
 
-def field_value(field: Column) -> Column:
-    """Unquote a field (enclosing quotes go, a doubled quote is one) and null the null tokens."""
+def unquoted(field: Column) -> Column:
+    """The text of a field: enclosing quotes go, a doubled quote is one."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    text = F.when(quoted, F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')) \
+    return F.when(quoted, F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')) \
         .otherwise(field)
+
+
+def field_value(field: Column) -> Column:
+    """The text of a field, with null for the null tokens."""
+    text = unquoted(field)
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
@@ -63,7 +59,8 @@ def parse_lines(raw_lines: DataFrame) -> DataFrame:
     lines = lines.withColumn("_text", F.when((F.col("line_no") == 1) & F.col("_utf8"),
                                              F.regexp_replace("_text", "^" + BOM, "")).otherwise(F.col("_text")))
     lines = lines.withColumn("_text", F.regexp_replace("_text", "\r$", ""))
-    fields = F.transform(split_fields(F.col("_text")), field_value)
+    parts = split_fields(F.col("_text"))
+    fields = F.when(F.col("line_no") == 1, F.transform(parts, unquoted)).otherwise(F.transform(parts, field_value))
     lines = lines.withColumn("fields", fields).withColumn("n_fields", F.size("fields"))
     header = F.first(F.when(F.col("line_no") == 1, F.col("fields")), ignorenulls=True).over(w)
     lines = lines.withColumn("header", header)
@@ -124,10 +121,16 @@ def schemas(cell_table: DataFrame, parsed: DataFrame) -> DataFrame:
     """Each well-formed upload's inferred column types, header-only columns typed double."""
     types = cell_table.select("upload_id", "column_position", "column_type").distinct()
     return upload_columns(parsed).join(types, ["upload_id", "column_position"], "left").select(
-        "upload_id", "column_position", "column_name", F.coalesce("column_type", F.lit("double")).alias("column_type"))
+        "upload_id", F.col("column_position").cast("long").alias("column_position"), "column_name",
+        F.coalesce("column_type", F.lit("double")).alias("column_type"))
 
 
 def field(name: str) -> Column:
     """The value of header column ``name`` on each parsed line (null when the header lacks it)."""
     pos = F.array_position(F.col("header"), name)
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
+
+
+def number_field(name: str) -> Column:
+    """The value of header column ``name`` as a number; null for text that is none."""
+    return F.when(field(name).rlike(NUMBER_PATTERN), field(name).try_cast("double"))
