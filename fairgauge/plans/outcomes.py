@@ -11,11 +11,12 @@ from fairgauge.plans.cases import ATTRIBUTES, GROUP, KEYS, cases
 from fairgauge.sources.tables import read_table
 
 AUDIT_COLUMNS = [*GROUP, "group_size", "tp", "fp", "tn", "fn", "fpr", "fpr_disparity", "fairness_conclusion"]
-CASE_COLUMNS = ["case_id", "entity_id", "model_id", "loaded_at", *ATTRIBUTES, "score", "label_value"]
 
 
 def current_cases(spark: SparkSession, folder: str) -> DataFrame:
-    return current_rows(cases(spark, folder), columns=CASE_COLUMNS)
+    """The current row of each case, without its free text."""
+    rows = cases(spark, folder).drop("notes")
+    return current_rows(rows)
 
 
 def merged_cases(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
