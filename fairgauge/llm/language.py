@@ -25,6 +25,7 @@ from pyspark.sql.window import Window
 LETTER = re.compile(r"[^\W\d_]")
 FEATURE_BITS = 18
 SPAN = 60
+DRAW_CELLS = 16
 SPACE = 0x20
 
 
@@ -161,14 +162,18 @@ def label_texts(texts: Sequence[str | None], model: LanguageModel) -> list[tuple
 
 
 def sample_spans(labelled: DataFrame, per_language: int, text_col: str, lang_col: str) -> list[tuple[str, str]]:
-    """Up to ``per_language`` spans of 60 words, each from a random place of a random labelled document."""
+    """About ``per_language`` spans of 60 words at most, each from a random place of a random labelled document.
+
+    Documents fall into cells by their draw and every cell gives the same number. That is few
+    enough for Spark to cut each task's rows before it shuffles them, however common a language.
+    """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     draw = F.xxhash64(text_col)
     ranked = known.select(lang_col, draw.alias("draw"), F.split(text_col, r"[\x20\x09-\x0D]+").alias("w")) \
         .select(lang_col, "draw", F.expr(f"""array_join(slice(w, 1 + int(pmod(draw, greatest(1, size(w) - {SPAN}))),
                                                       {SPAN}), ' ')""").alias("span"))
-    first = F.row_number().over(Window.partitionBy(lang_col).orderBy("draw", "span"))
-    return [(r[0], r[1]) for r in ranked.withColumn("n", first).where(F.col("n") <= per_language)
+    first = F.row_number().over(Window.partitionBy(lang_col, F.pmod("draw", F.lit(DRAW_CELLS))).orderBy("draw", "span"))
+    return [(r[0], r[1]) for r in ranked.withColumn("n", first).where(F.col("n") <= -(-per_language // DRAW_CELLS))
             .orderBy(lang_col, "draw", "span").select(lang_col, "span").collect()]
 
 
