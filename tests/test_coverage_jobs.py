@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fairgauge.plans import coverage, coverage_sql, outcomes, uploads
+from fairgauge.plans import coverage, coverage_sql, outcomes, requests, uploads
 from fairgauge.sources.uploads import parse_lines
 from tests.oracle import differences, duck
 
@@ -56,3 +56,16 @@ def test_files_are_refused_for_the_first_reason_that_holds(spark):
                      3: ("not_binary", ["score", "label_value"])}
     loaded = uploads.prediction_rows(parsed.where(F.col("upload_id") == 4)).orderBy("line_no").collect()
     assert [(r.race, r.score, r.label_value) for r in loaded] == [("A", 1.0, None), ("B", None, 1.0)]
+
+
+def test_request_tables_roll_up_to_the_batch_verdicts(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    groups = requests.audit_request_tables(spark, folder).toPandas()
+    verdicts = {(r.request_id, r.attribute_name): r.fairness_conclusion
+                for r in requests.audit_request_batch(spark, folder).where("fairness_conclusion IS NOT NULL").collect()}
+    found = {}
+    for (request, _, attribute), g in groups.groupby(["request_id", "class", "attribute_name"], dropna=False):
+        kept = g if g.insufficient_sample.all() else g[~g.insufficient_sample]
+        unfair = (kept.fairness_conclusion == "Unfair").any() or found.get((request, attribute)) == "Unfair"
+        found[request, attribute] = "Unfair" if unfair else "Fair"
+    assert found == verdicts and set(found.values()) == {"Fair", "Unfair"}
