@@ -101,7 +101,8 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Weights, budget_share:
     running = F.sum("tokens").over(Window.partitionBy("leaf", "cell").orderBy("place"))
     ends = last.join(cells, ["leaf", "cell"]).where("start <= rest").withColumn("end", F.col("start") + running) \
         .where("end <= rest").groupBy("leaf").agg(F.max("place").alias("last_place"))
-    chosen = plan.join(ends, "leaf", "left").select(F.col("leaf").alias("_l"), "passes", "last_place")
+    # Stored, so that Spark knows its size: while the leaves fit a broadcast, no text is shuffled.
+    chosen = saved(plan.join(ends, "leaf", "left").select(F.col("leaf").alias("_l"), "passes", "last_place"), "mix-draws")
 
     drawn = marked.join(chosen, F.col("_leaf") == F.col("_l"))
     times = F.col("passes") + F.coalesce((place <= F.col("last_place")).cast("int"), F.lit(0))

@@ -47,3 +47,10 @@ def test_leaves_meet_their_budgets(spark):
 
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], SCHEMA), ["lang"], {}).count() == 0
+
+
+def test_documents_meet_their_draws_without_a_shuffle(spark):
+    docs = spark.createDataFrame([(i, "some words " * i, "en", "ab"[i % 2], 0) for i in range(40)], SCHEMA)
+    plan = mix(docs, ["lang", "source"], {})._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
