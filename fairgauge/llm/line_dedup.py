@@ -1,8 +1,9 @@
-"""Removing passages that repeat across documents, by windows of three lines.
+"""Removing passages that repeat across documents, by windows of three sentences.
 
-Every three consecutive lines with content form a window. Of windows with the same lines
-anywhere in the corpus the first stays, by document id and place; the lines that later
-occurrences cover are merged per document and removed.
+Every line is broken into its sentences, and every three consecutive sentences with content
+form a window, within a line or across lines. Of windows with the same sentences anywhere in
+the corpus the first stays, by document id and place; the sentences that later occurrences
+cover are merged per document and removed.
 """
 
 from __future__ import annotations
@@ -13,39 +14,68 @@ from pyspark.sql import functions as F
 from fairgauge.llm.common import saved
 
 SIZE = 3
+# A sentence ends at an end mark and closing quotes or brackets, where white space leads to more
+# text. Full-width marks need no space.
+END = r"""[.!?\u2026]["')\]\u00BB\u201C\u201D\u2019]*+(?=[ \t\r]++[^ \t\r\n])|[\u3002\uFF01\uFF1F](?=[^ \t\r\n])"""
 
 
-def line_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per window: its document, number ``n`` there, the ``lines`` it covers and a 128-bit ``key``."""
-    content = f"""filter(transform(split({text_col}, '\\n'), (l, i) -> named_struct('i', i, 'l', btrim(l, ' \\t\\r'))),
-                         s -> s.l <> '')"""
+def sentences(text: str) -> str:
+    """SQL for the sentences of a text or line in order; blank lines are blank sentences."""
+    pattern = END.replace("\\", "\\\\").replace("'", "\\'")
+    return f"split(regexp_replace({text}, '{pattern}', '$0\\n'), '\\n')"
+
+
+def placed_sentences(text_col: str) -> str:
+    """SQL for a text's sentences ``s``, each with its line ``i``."""
+    return f"""flatten(transform(split({text_col}, '\\n'),
+        (l, i) -> transform({sentences('l')}, s -> named_struct('i', i, 's', s))))"""
+
+
+def passage_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per window: its document, the number ``n`` of its first sentence there, and an 80-bit ``key``."""
+    # Trimming spaces alone is much faster, and nearly always enough.
+    more = " OR ".join(f"{side}with(s, '{c}')" for side in ("starts", "ends") for c in ("\\t", "\\r"))
+    content = f"""filter(transform(transform({sentences(text_col)}, s -> btrim(s)),
+        s -> IF({more}, btrim(s, ' \\t\\r'), s)), s -> s <> '')"""
     docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), F.expr(content).alias("c")) \
         .where(F.size("c") >= SIZE)
     shifted = ", ".join(f"slice(c, {k + 1}, size(c) - {SIZE - 1})" for k in range(SIZE))
-    window = """transform(arrays_zip({0}), (w, n) -> named_struct('n', n,
-        'lines', array(w.`0`.i, w.`1`.i, w.`2`.i), 'key', unhex(md5(concat_ws('\\n', w.`0`.l, w.`1`.l, w.`2`.l)))))"""
-    return docs.select("id", "mark", F.explode(F.expr(window.format(shifted))).alias("w")).select("id", "mark", "w.*")
+    windows = docs.select("id", "mark", F.posexplode(F.expr(f"arrays_zip({shifted})")).alias("n", "w"))
+    return windows.selectExpr("id", "mark", "n", "substr(unhex(md5(concat_ws('\\n', w.`0`, w.`1`, w.`2`))), 1, 10) AS key")
+
+
+def without(text_col: str, covered: str) -> str:
+    """SQL for a text without its ``covered`` sentences; a line goes when all of its sentences do."""
+    places = "filter(transform(t, (s, p) -> IF(btrim(s.s, ' \\t\\r') <> '', p, NULL)), p -> p IS NOT NULL)"
+    gone = f"transform(array({places}), c -> transform({covered}, n -> c[n]))[0]"
+    kept = f"transform(array_except(sequence(0, size(t) - 1), {gone}), p -> t[p])"
+    joined = """array_join(zip_with(k, concat(array(NULL), k), (s, before) ->
+        IF(s.i > before.i, concat('\\n', s.s), s.s)), '')"""
+    return f"transform(transform(array({placed_sentences(text_col)}), t -> {kept}), k -> {joined})[0]"
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with later copies of repeated passages cut from the text, and ``n_removed_lines``.
 
-    Lines match without the white space around them; blank lines neither match nor go.
-    A text of fewer than three lines with content stays as it is, and so does a null text.
+    ``n_removed_lines`` counts the lines that lost sentences, all or some of them.
+    Sentences match without the white space around them; blank lines neither match nor go.
+    A text of fewer than three sentences stays as it is, and so does a null text.
     The first occurrence stays whole even where copies in the same document overlap it.
     Rows repeated whole count as one document; an empty table gives no rows.
     """
-    windows = saved(line_windows(docs, id_col, text_col), "line-windows")
-    repeated = windows.groupBy("key").agg(F.min(F.struct("id", "mark", "n")).alias("first"), F.count("*").alias("times")) \
-        .where("times > 1").select(F.col("key").alias("_key"), "first")
+    windows = saved(passage_windows(docs, id_col, text_col), "passage-windows")
+    # Stored, so that the join can split the windows of a very common passage among tasks.
+    repeated = saved(windows.groupBy("key").agg(F.min(F.struct("id", "mark", "n")).alias("first"), F.count("*").alias("times"))
+                     .where("times > 1").select(F.col("key").alias("_key"), "first"), "repeated-passages")
     same = "id <=> first.id AND mark = first.mark"
     later = windows.join(repeated, F.col("key") == F.col("_key")).where(f"NOT ({same} AND n = first.n)")
-    covered = later.withColumn("line", F.explode(F.expr(
-        f"filter(lines, (l, k) -> NOT ({same}) OR n > first.n AND n + k >= first.n + {SIZE})"))) \
-        .groupBy("id", "mark").agg(F.collect_set("line").alias("_covered"))
-    split = docs.withColumn("_mark", F.xxhash64(text_col)).withColumn("_lines", F.split(text_col, "\n")).drop(text_col)
-    joined = split.join(covered, F.col(id_col).eqNullSafe(F.col("id")) & (F.col("_mark") == F.col("mark")), "left")
-    kept = "transform(array_except(sequence(0, size(_lines) - 1), _covered), i -> _lines[i])"
-    text = F.expr(f"array_join(CASE WHEN _covered IS NULL THEN _lines ELSE {kept} END, '\\n')")
+    covered = later.withColumn("sentence", F.explode(F.expr(
+        f"filter(sequence(n, n + {SIZE - 1}), p -> NOT ({same}) OR n > first.n AND p >= first.n + {SIZE})"))) \
+        .groupBy("id", "mark").agg(F.collect_set("sentence").alias("_covered"))
+    joined = docs.withColumn("_mark", F.xxhash64(text_col)).join(
+        covered, F.col(id_col).eqNullSafe(F.col("id")) & (F.col("_mark") == F.col("mark")), "left")
+    text = F.expr(f"IF(_covered IS NULL, {text_col}, {without(text_col, '_covered')})")
+    lines = f"""transform(array(filter({placed_sentences(text_col)}, s -> btrim(s.s, ' \\t\\r') <> '')),
+        c -> size(array_distinct(transform(_covered, n -> c[n].i))))[0]"""
     order = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns]
-    return joined.select(*order, F.coalesce(F.array_size("_covered"), F.lit(0)).alias("n_removed_lines"))
+    return joined.select(*order, F.expr(f"IF(_covered IS NULL, 0, {lines})").alias("n_removed_lines"))

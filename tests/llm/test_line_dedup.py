@@ -37,5 +37,16 @@ def test_equals_brute_force(spark):
     assert text[1001] == "other\n" and text[1002] == "x\nx\nx\ny" and text[1004] == rows[4][1]
 
 
+def test_passages_inside_lines_are_cut(spark):
+    passage = "The mill stood by the river. Nobody had used it for years! \"Who owns it?\" asked the boy."
+    texts = [f"One start. {passage} One end.", f"Another start. {passage} Another end.\nLast line.", passage,
+             f"Third start.\n{passage.replace('! ', '!' + chr(10))}\nThird end.",
+             "\"Who owns it?\" asked the boy."]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: (r.text, r.n_removed_lines) for r in drop_repeated_passages(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("Another start. Another end.\nLast line.", 1), 2: ("", 1),
+                   3: ("Third start.\nThird end.", 2), 4: (texts[4], 0)}
+
+
 def test_empty_table(spark):
     assert drop_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
