@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from fairgauge.llm.common import saved, text_or_empty
 
 CELL_BITS = 12
+UNNAMED_SHARE = 0.01
 Weights = Mapping[str, Mapping[str, float]]
 
 
@@ -27,13 +28,21 @@ def path(levels: Sequence[str]) -> Column:
 
 
 def level_weight(level: str, weights: Weights) -> Column:
-    """The weight of a value on its level; 1 where none is given."""
-    column = F.lit(1.0)
+    """The weight of a value on its level; null where none is given."""
+    column = F.lit(None).cast("double")
     for value, weight in weights.get(level, {}).items():
         column = F.when(F.col(level) == value, F.lit(float(weight))).otherwise(column)
     return column
 
 
+def sibling_weight() -> Column:
+    """The ``named`` weight of a node. Siblings without one divide ``UNNAMED_SHARE`` of their parent, or
+    all of it where no sibling is named, evenly."""
+    siblings = Window.partitionBy("parent")
+    together = F.coalesce(F.sum("named").over(siblings) * UNNAMED_SHARE / (1 - UNNAMED_SHARE), F.lit(1.0))
+    return F.coalesce("named", together / F.sum(F.col("named").isNull().cast("int")).over(siblings))
+
+
 def share_out(nodes: DataFrame) -> DataFrame:
     """Split each ``parent_budget`` among siblings by ``weight``, none above its ``room``.
 
@@ -55,7 +64,7 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Weights, bud
     """The token budget of every leaf, from its ``tokens`` on hand."""
     weight = F.lit(1.0)
     for level in levels:
-        weight = weight * level_weight(level, weights)
+        weight = weight * F.coalesce(level_weight(level, weights), F.lit(1.0))
     leaves = leaves.withColumn("room", F.col("tokens").cast("double") * max_epochs).where(weight > 0)
     budgets = leaves.agg((F.sum("tokens") * budget_share).alias("t"), F.sum("room").alias("r")) \
         .select(F.lit("{}").alias("node"), F.least("t", "r").alias("budget"))
@@ -63,7 +72,8 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Weights, bud
         here = list(levels[:depth])
         nodes = leaves.groupBy(*here).agg(F.sum("room").alias("room")).where("room > 0") \
             .select(path(here[:-1]).alias("parent"), path(here).alias("node"),
-                    level_weight(here[-1], weights).alias("weight"), "room")
+                    level_weight(here[-1], weights).alias("named"), "room") \
+            .withColumn("weight", sibling_weight()).drop("named")
         above = budgets.select(F.col("node").alias("parent"), F.col("budget").alias("parent_budget"))
         budgets = share_out(nodes.join(above, "parent")).select("node", "budget")
     return budgets.withColumnRenamed("node", "leaf")
@@ -76,7 +86,9 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Weights, budget_share:
     The mix holds ``budget_share`` of all tokens on hand, with no document used more than
     ``max_epochs`` times. ``tokens`` counts a row's tokens and defaults to a quarter of its
     UTF-8 bytes, rounded up; null and empty texts have none and go with their leaf's first
-    rows. Null level values are leaves of their own. Repeated rows are drawn together or
+    rows. Null level values are leaves of their own. Where ``weights`` names some values of a
+    level, all others, null included, get one hundredth together, and more only when the
+    named ones are used up. Repeated rows are drawn together or
     not at all; an empty table gives no rows.
     """
     levels = list(levels)

@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fairgauge.llm.mixing import leaf_budgets, mix
 from tests.llm.rows import SCHEMA, odd_documents
@@ -45,6 +46,15 @@ def test_leaves_meet_their_budgets(spark):
     assert 0.8 * total < sum(r.tokens for r in rows) <= total
 
 
+def test_named_languages_keep_their_shares_beside_rows_without_one(spark):
+    langs = ["en", "de", "fr", "es", None, None, "xx"]
+    docs = spark.createDataFrame([(i, "four" * 10, langs[i % 7], "a", 0) for i in range(7000)], SCHEMA)
+    weights = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+    tokens = {r.lang: r.t for r in mix(docs, ["lang", "source"], {"lang": weights}).groupBy("lang").agg(F.sum("tokens").alias("t")).collect()}
+    shares = {lang: t / sum(tokens.values()) for lang, t in tokens.items()}
+    assert shares == pytest.approx({k: 0.99 * w for k, w in weights.items()} | {None: 0.005, "xx": 0.005}, abs=0.001)
+
+
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], SCHEMA), ["lang"], {}).count() == 0
 
