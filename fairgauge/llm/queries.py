@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairgauge.llm.collocations import collocations
 from fairgauge.llm.exact_dedup import exact_duplicates
+from fairgauge.llm.importance import resample
 from fairgauge.llm.language import predict_languages
 from fairgauge.llm.language_model import score_texts
+from fairgauge.llm.licenses import scan
 from fairgauge.llm.line_dedup import drop_repeated_passages
 from fairgauge.llm.mixing import mix
 from fairgauge.llm.near_dedup import near_duplicates
@@ -88,3 +91,18 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(read_table(spark, folder, "documents")) \
         .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                 F.lit(None).cast("int").alias("grown_shard"))
+
+
+def resample_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the quarter of all documents that reads most like the benchmark's texts, with chance."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return scan(read_table(spark, folder, "documents"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))
