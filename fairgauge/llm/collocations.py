@@ -4,8 +4,10 @@ Texts are dealt into shards of bounded size, and each shard numbers its own word
 index is the Burrows-Wheeler transform of its word numbers, sorted only as deep as the longest
 phrase. All phrases of m words are intervals of that order; the words that precede an
 interval extend its phrase to the left, and its parts extend it to the right, so each step
-counts all phrases that are one word longer. Spark sums the counts over shards. Only
-phrases whose parts are frequent everywhere go on: first words, then pairs, then longer ones.
+counts all phrases that are one word longer. Spark sums the counts over shards.
+
+A phrase is frequent only if all of its word pairs are. So pairs are counted first, by their
+hashes, and every shard indexes only the runs of text whose pairs are frequent over all shards.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +27,11 @@ from pyspark.sql.window import Window
 
 from fairgauge.llm.common import saved, text_or_empty
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 BREAK = b"\xff"  # ends a piece; no UTF-8 text holds this byte
 # Lower-cases A-Z, ends pieces at punctuation and line ends, and blanks tabs.
 PLAIN = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-PHRASES = "shard long, lang string, phrase string, code long, words int, n long"
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def numbered(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
@@ -40,14 +43,23 @@ def numbered(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     return list(numbers), ids
 
 
+def packed(ids: np.ndarray) -> bytes:
+    """Word numbers with their low bytes first, then the higher ones, which are mostly 0 and compress well."""
+    return ids.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+
+
 def shards(docs: DataFrame) -> DataFrame:
-    """Rows of ``shard``, ``lang``, its distinct ``words`` with their ``counts``, and its texts as ``ids``."""
+    """One row per ``shard``: its ``lang``, its distinct ``words`` with their ``counts``, and its texts as packed ``ids``."""
     def rows(held: dict[str, list[bytes]], shard: int) -> pa.RecordBatch:
         columns: list[list] = [[], [], [], [], []]
-        for lang, texts in held.items():
+        for shard, (lang, texts) in enumerate(held.items(), shard):
             words, ids = numbered(texts)
             counts = np.bincount(ids, minlength=len(words))
-            row = (shard, lang, pa.array(words[1:], pa.binary()).cast(pa.string()), counts[1:], ids.tobytes())
+            row = (shard, lang, pa.array(words[1:], pa.binary()).cast(pa.string()), counts[1:], packed(ids))
             for column, value in zip(columns, row):
                 column.append(value)
         kinds = (pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary())
@@ -63,7 +75,7 @@ def shards(docs: DataFrame) -> DataFrame:
                 size += len(held[lang.as_py()][-1])
                 if size >= SHARD_BYTES:
                     yield rows(held, shard)
-                    shard, size = shard + 1, 0
+                    shard, size = shard + len(held), 0
                     held.clear()
         if held:
             yield rows(held, shard)
@@ -103,45 +115,52 @@ def intervals(bwt: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield np.array(words).T, n
 
 
-def extended(parts: DataFrame, frequent: DataFrame, length: int, depth: int) -> DataFrame:
-    """Every shard's phrases of over ``length``, up to ``depth`` words, whose parts of ``length`` words are ``frequent``."""
-    names = ["shard", "lang", "phrase", "code", "words", "n"]
+def pair_keys(lang: str, words: pa.Array, ids: np.ndarray) -> np.ndarray:
+    """A hash of every word with its next one; 0 at the ends of pieces."""
+    seed = xxhash.xxh3_64_intdigest(lang)
+    hashes = np.array([0, *(xxhash.xxh3_64_intdigest(w, seed) for w in words.to_pylist())], np.uint64)
+    keys = (hashes[ids[:-1]] * GOLDEN + hashes[ids[1:]]).view(np.int64)
+    keys[(ids[:-1] == 0) | (ids[1:] == 0)] = 0
+    return keys
+
 
+def frequent_pairs(parts: DataFrame, min_count: int) -> DataFrame:
+    """The ``key`` of every pair in a ``shard`` that occurs ``min_count`` times or more over all shards.
+
+    A shard sends every pair once, so a pair has as many rows as there are shards at most.
+    Pairs that share a hash count together; so a rare pair may pass, but no frequent one is lost.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, lang, words, ids in zip(*batch.columns):
+                key, n = np.unique(pair_keys(lang.as_py(), words.values, unpacked(ids.as_py())), return_counts=True)
+                some = key != 0
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(some.sum(), shard.as_py())), pa.array(key[some]),
+                                                  pa.array(n[some].astype(np.int32))], names=["shard", "key", "n"])
+
+    found = parts.select("shard", "lang", "words", "ids").mapInArrow(run, "shard long, key long, n int")
+    total = F.sum("n").over(Window.partitionBy("key"))
+    return saved(found.withColumn("n", total).where(F.col("n") >= min_count).select("shard", "key"), "frequent-pairs")
+
+
+def frequent_phrases(parts: DataFrame, pairs: DataFrame, min_count: int, max_words: int) -> DataFrame:
+    """``f`` of every ``phrase`` of two to ``max_words`` words that occurs ``min_count`` times or more in its ``lang``."""
     def run(shard: pa.Table, known: pa.Table) -> pa.Table:
-        columns: list[list] = [[], [], [], []]
+        phrase, length, times, lang = [], [], [], None
         if shard.num_rows and known.num_rows:
-            ids = np.frombuffer(shard["ids"][0].as_py(), np.int32).astype(np.int64)
-            words = pa.concat_arrays([pa.array([""]), shard["words"][0].values])
-            codes = known["code"].to_numpy()
-            if length == 1:
-                usual = np.zeros(len(words), bool)
-                usual[codes] = True
-                linked = usual[ids[:-1]] & usual[ids[1:]]
-            else:
-                linked = np.isin(ids[:-1] * len(words) + ids[1:], codes)
-            runs = linked_runs(ids, linked)
-            for phrases, n in intervals(transform(runs, depth), depth) if len(runs) else ():
-                if phrases.shape[1] > length:
-                    columns[0].append(pc.binary_join_element_wise(*[words.take(pa.array(w)) for w in phrases.T], " "))
-                    columns[1].append(pa.array(phrases[:, 0] * len(words) + phrases[:, 1]))
-                    columns[2].append(pa.array(np.full(len(n), phrases.shape[1], np.int32)))
-                    columns[3].append(pa.array(n))
-        kinds = (pa.string(), pa.int64(), pa.int32(), pa.int64())
-        phrase, *others = [pa.chunked_array(c, k) for c, k in zip(columns, kinds)]
-        own = [pa.array([shard[c][0].as_py()] * len(phrase), k) if shard.num_rows else pa.array([], k)
-               for c, k in (("shard", pa.int64()), ("lang", pa.string()))]
-        return pa.table([*own, phrase, *others], names=names)
-
-    return parts.groupBy("shard", "lang").cogroup(frequent.groupBy("shard", "lang")).applyInArrow(run, PHRASES)
-
-
-def frequent_phrases(found: DataFrame, min_count: int) -> DataFrame:
-    """The rows of ``found`` whose phrase occurs ``min_count`` times or more over all shards, with that number ``f``.
-
-    A shard sends every phrase once, so a phrase has as many rows as there are shards at most.
-    """
-    total = F.sum("n").over(Window.partitionBy("lang", "phrase"))
-    return saved(found.withColumn("f", total).where(F.col("f") >= min_count), "frequent-phrases")
+            lang, words, ids = shard["lang"][0].as_py(), shard["words"][0].values, unpacked(shard["ids"][0].as_py())
+            runs = linked_runs(ids, np.isin(pair_keys(lang, words, ids), known["key"].to_numpy()))
+            for phrases, n in intervals(transform(runs, max_words), max_words):
+                phrase.append(pc.binary_join_element_wise(*[words.take(pa.array(w - 1)) for w in phrases.T], " "))
+                length.append(pa.array(np.full(len(n), phrases.shape[1], np.int32)))
+                times.append(pa.array(n))
+        phrase = pa.chunked_array(phrase, pa.string())
+        return pa.table([pa.array([lang] * len(phrase), pa.string()), phrase, pa.chunked_array(length, pa.int32()),
+                         pa.chunked_array(times, pa.int64())], names=["lang", "phrase", "words", "n"])
+
+    found = parts.select("shard", "lang", "words", "ids").groupBy("shard").cogroup(pairs.groupBy("shard")) \
+        .applyInArrow(run, "lang string, phrase string, words int, n long")
+    return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
 
 
 def scored(counts: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -174,12 +193,10 @@ def collocations(docs: DataFrame, top: int = 2000, min_count: int = 100, max_wor
     """
     source = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), text_or_empty(text_col).cast("binary").alias("text"))
     parts = saved(shards(source), "text-shards")
-    words = parts.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")) \
-        .selectExpr("shard", "lang", "w.words AS phrase", "place + 1L AS code", "1 AS words", "w.counts AS n")
-    single = frequent_phrases(words, min_count)
-    pairs = frequent_phrases(extended(parts, single, 1, 2), min_count)
-    longer = frequent_phrases(extended(parts, pairs, 2, max_words), min_count)
-    counts = saved(single.union(pairs).union(longer).select("lang", "phrase", "words", "f").distinct(), "phrase-counts")
+    phrases = saved(frequent_phrases(parts, frequent_pairs(parts, min_count), min_count, max_words), "frequent-phrases")
+    words = parts.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")) \
+        .groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("f")).where(F.col("f") >= min_count)
+    counts = saved(phrases.unionByName(words.withColumn("words", F.lit(1))), "phrase-counts")
 
     # A longer phrase with the same count has a phrase one word longer than the short one with that count.
     shorter = counts.where("words > 2").select("lang", "f", F.explode(F.array(
