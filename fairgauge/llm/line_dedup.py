@@ -32,16 +32,18 @@ def placed_sentences(text_col: str) -> str:
 
 
 def passage_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per window: its document, the number ``n`` of its first sentence there, and an 80-bit ``key``."""
+    """One row per window: its document, the number ``n`` of its first sentence there, and a 96-bit key, ``key`` and ``more``."""
     # Trimming spaces alone is much faster, and nearly always enough.
     more = " OR ".join(f"{side}with(s, '{c}')" for side in ("starts", "ends") for c in ("\\t", "\\r"))
     content = f"""filter(transform(transform({sentences(text_col)}, s -> btrim(s)),
         s -> IF({more}, btrim(s, ' \\t\\r'), s)), s -> s <> '')"""
-    docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), F.expr(content).alias("c")) \
-        .where(F.size("c") >= SIZE)
-    shifted = ", ".join(f"slice(c, {k + 1}, size(c) - {SIZE - 1})" for k in range(SIZE))
-    windows = docs.select("id", "mark", F.posexplode(F.expr(f"arrays_zip({shifted})")).alias("n", "w"))
-    return windows.selectExpr("id", "mark", "n", "substr(unhex(md5(concat_ws('\\n', w.`0`, w.`1`, w.`2`))), 1, 10) AS key")
+    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"),
+                         F.expr(f"transform({content}, s -> xxhash64(s))").alias("c"))
+    # Short texts give no windows here; a filter would have Spark split every text twice.
+    shifted = ", ".join(f"slice(c, {k + 1}, greatest(0, size(c) - {SIZE - 1}))" for k in range(SIZE))
+    windows = hashed.select("id", "mark", F.posexplode(F.expr(f"arrays_zip({shifted})")).alias("n", "w"))
+    three = "w.`0`, w.`1`, w.`2`"
+    return windows.selectExpr("id", "mark", "n", f"xxhash64({three}) AS key", f"hash({three}) AS more")
 
 
 def without(text_col: str, covered: str) -> str:
@@ -65,10 +67,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     windows = saved(passage_windows(docs, id_col, text_col), "passage-windows")
     # Stored, so that the join can split the windows of a very common passage among tasks.
-    repeated = saved(windows.groupBy("key").agg(F.min(F.struct("id", "mark", "n")).alias("first"), F.count("*").alias("times"))
-                     .where("times > 1").select(F.col("key").alias("_key"), "first"), "repeated-passages")
+    repeated = saved(windows.groupBy("key", "more").agg(F.min(F.struct("id", "mark", "n")).alias("first"), F.count("*").alias("times"))
+                     .where("times > 1").select("key", "more", "first"), "repeated-passages")
     same = "id <=> first.id AND mark = first.mark"
-    later = windows.join(repeated, F.col("key") == F.col("_key")).where(f"NOT ({same} AND n = first.n)")
+    later = windows.join(repeated, ["key", "more"]).where(f"NOT ({same} AND n = first.n)")
     covered = later.withColumn("sentence", F.explode(F.expr(
         f"filter(sequence(n, n + {SIZE - 1}), p -> NOT ({same}) OR n > first.n AND p >= first.n + {SIZE})"))) \
         .groupBy("id", "mark").agg(F.collect_set("sentence").alias("_covered"))
