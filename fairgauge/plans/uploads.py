@@ -42,7 +42,7 @@ def over_all_files(spark: SparkSession, folder: str, job: Callable[[DataFrame],
 
 def upload_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """The inferred type of every column of every well-formed upload."""
-    return over_all_files(spark, folder, lambda parsed: U.schemas(U.cells(parsed), parsed))
+    return over_all_files(spark, folder, U.schemas)
 
 
 def lacking_columns() -> Column:
@@ -97,14 +97,13 @@ def preview_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def profile_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Per well-formed upload and column: missing values, distinct values, kind and role hint."""
     parsed = parsed_uploads(spark, folder)
-    cell_table = U.cells(parsed)
-    stats = cell_table.groupBy("upload_id", "column_position", "column_type").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("missing"),
+    stats = U.data_cells(parsed).groupBy("upload_id", "column_position").agg(
+        U.column_type(F.col("value")).alias("column_type"), F.count_if(F.col("value").isNull()).alias("missing"),
         F.count_distinct("value").alias("n_unique"))
     lines = parsed.where(~F.col("malformed")).groupBy("upload_id").agg(
         (F.count(F.lit(1)) - 1).alias("lines"))
     cols = U.upload_columns(parsed).join(lines, "upload_id").join(
-        stats.drop("rows"), ["upload_id", "column_position"], "left")
+        stats, ["upload_id", "column_position"], "left")
     cols = cols.na.fill(0, ["missing", "n_unique"]).withColumn(
         "is_numeric", F.coalesce(F.col("column_type").isin("long", "double"), F.lit(True)))
     kind = (F.when(F.col("n_unique") <= 2, "binary")

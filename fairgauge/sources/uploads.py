@@ -1,10 +1,9 @@
 """Raw CSV uploads stored as one row per physical line, parsed into typed cells.
 
 An upload is a file whose lines are rows of a table ``(upload_id, line_no, raw)``.
-Parsing needs per-upload facts (the encoding, the header, the field count), so the
-lines are partitioned once by ``upload_id``; every later window on the same key
-reuses that partitioning. An upload holds at most a few thousand lines, so no
-partition group grows with the number of uploads.
+Parsing needs per-upload facts: the encoding, the header and whether all lines have its
+number of fields. One aggregate finds them, partly before its shuffle, and they are joined
+back to the lines, so even an upload with most of all lines spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -44,6 +43,23 @@ def field_value(field: Column) -> Column:
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
+def line_text(raw: Column, utf8: Column) -> Column:
+    """A decoded line without its trailing carriage return."""
+    return F.regexp_replace(F.when(utf8, F.decode(raw, "UTF-8")).otherwise(F.decode(raw, "ISO-8859-1")), "\r$", "")
+
+
+def file_facts(lines: DataFrame, key: str, is_header: Column, raw: str = "raw") -> DataFrame:
+    """Per file: whether it is valid UTF-8, its raw header, and the fewest and most fields of a line.
+
+    Quotes and commas are the same bytes in both encodings, so fields are counted before it is known.
+    """
+    n_fields = F.size(split_fields(F.regexp_replace(F.decode(raw, "ISO-8859-1"), "\r$", "")))
+    return lines.groupBy(key).agg(
+        F.bool_and(F.is_valid_utf8(F.col(raw).cast("string"))).alias("utf8"),
+        F.max(F.when(is_header, F.col(raw))).alias("raw_header"),
+        F.min(n_fields).alias("min_fields"), F.max(n_fields).alias("max_fields"))
+
+
 def parse_lines(raw_lines: DataFrame) -> DataFrame:
     """Decode, split and null every line; flag malformed uploads.
 
@@ -51,24 +67,17 @@ def parse_lines(raw_lines: DataFrame) -> DataFrame:
     malformed (any line's field count differs from the header's), plus the
     file name and upload time.
     """
-    w = Window.partitionBy("upload_id")
-    valid = F.is_valid_utf8(F.col("raw").cast("string"))
-    text = F.when(F.col("_utf8"), F.decode("raw", "UTF-8")).otherwise(F.decode("raw", "ISO-8859-1"))
-    lines = raw_lines.withColumn("_utf8", F.bool_and(valid).over(w))
-    lines = lines.withColumn("_text", text)
-    lines = lines.withColumn("_text", F.when((F.col("line_no") == 1) & F.col("_utf8"),
-                                             F.regexp_replace("_text", "^" + BOM, "")).otherwise(F.col("_text")))
-    lines = lines.withColumn("_text", F.regexp_replace("_text", "\r$", ""))
-    parts = split_fields(F.col("_text"))
-    fields = F.when(F.col("line_no") == 1, F.transform(parts, unquoted)).otherwise(F.transform(parts, field_value))
-    lines = lines.withColumn("fields", fields).withColumn("n_fields", F.size("fields"))
-    header = F.first(F.when(F.col("line_no") == 1, F.col("fields")), ignorenulls=True).over(w)
-    lines = lines.withColumn("header", header)
-    bad = F.max((F.col("n_fields") != F.size("header")).cast("int")).over(w) > 0
+    first = line_text(F.col("raw_header"), F.col("utf8"))
+    header = F.transform(split_fields(F.when(F.col("utf8"), F.regexp_replace(first, "^" + BOM, "")).otherwise(first)), unquoted)
+    facts = file_facts(raw_lines, "upload_id", F.col("line_no") == 1).select(
+        "upload_id", "utf8", header.alias("header"), "min_fields", "max_fields")
+    lines = raw_lines.join(facts, "upload_id").withColumn("_parts", split_fields(line_text(F.col("raw"), F.col("utf8"))))
     return lines.select(
         "upload_id", "line_no", *[c for c in ("file_name", "uploaded_at") if c in raw_lines.columns],
-        F.when(F.col("_utf8"), "utf-8").otherwise("latin-1").alias("encoding"),
-        "header", "fields", "n_fields", bad.alias("malformed"))
+        F.when(F.col("utf8"), "utf-8").otherwise("latin-1").alias("encoding"), "header",
+        F.when(F.col("line_no") == 1, F.col("header")).otherwise(F.transform("_parts", field_value)).alias("fields"),
+        F.size("_parts").alias("n_fields"),
+        ((F.col("min_fields") != F.size("header")) | (F.col("max_fields") != F.size("header"))).alias("malformed"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -80,36 +89,41 @@ def quarantine(parsed: DataFrame) -> DataFrame:
                                           F.col("header_fields")).alias("reason"))
 
 
-def cells(parsed: DataFrame) -> DataFrame:
-    """One row per data line and header column of every well-formed upload, with the column type.
-
-    column_type: long if every non-null value is a 64-bit integer, else double if
-    every one is a number, else boolean if every one is true/false in any case, else
-    string; a column with no values is double.
-    """
+def data_cells(parsed: DataFrame) -> DataFrame:
+    """One row per data line and header column of every well-formed upload."""
     data = parsed.where(~F.col("malformed") & (F.col("line_no") > 1)).select(
         "upload_id", "line_no", "encoding", F.posexplode(F.arrays_zip("header", "fields")).alias("pos", "cell"))
-    data = data.select("upload_id", "line_no", "encoding", (F.col("pos") + 1).alias("column_position"),
+    return data.select("upload_id", "line_no", "encoding", (F.col("pos") + 1).alias("column_position"),
                        F.col("cell.header").alias("column_name"), F.col("cell.fields").alias("value"))
-    return data.withColumn("column_type", column_type(Window.partitionBy("upload_id", "column_position")))
 
 
-def column_type(w: Window) -> Column:
-    v = F.col("value")
-    is_long = v.rlike(INTEGER_PATTERN) & v.try_cast("long").isNotNull()
-    is_number = v.rlike(NUMBER_PATTERN) & v.try_cast("double").isNotNull()
-    is_bool = F.lower(v).isin("true", "false")
-    present = v.isNotNull()
+def column_type(value: Column) -> Column:
+    """An aggregate: the narrowest type that holds every ``value``.
 
+    long if every non-null value is a 64-bit integer, else double if every one is a number, else
+    boolean if every one is true/false in any case, else string; without values it is double.
+    """
     def every(c: Column) -> Column:
-        return F.coalesce(F.bool_and(F.when(present, c)).over(w), F.lit(True))
+        return F.coalesce(F.bool_and(F.when(value.isNotNull(), c)), F.lit(True))
 
-    return (F.when(every(is_long) & F.bool_or(present).over(w), "long")
+    is_long = value.rlike(INTEGER_PATTERN) & value.try_cast("long").isNotNull()
+    is_number = value.rlike(NUMBER_PATTERN) & value.try_cast("double").isNotNull()
+    return (F.when(every(is_long) & (F.count(value) > 0), "long")
             .when(every(is_number), "double")
-            .when(every(is_bool), "boolean")
+            .when(every(F.lower(value).isin("true", "false")), "boolean")
             .otherwise("string"))
 
 
+def cells(parsed: DataFrame) -> DataFrame:
+    """The data cells of every well-formed upload, with the inferred ``column_type`` of their column."""
+    data = data_cells(parsed)
+    return data.join(column_types(data), ["upload_id", "column_position"])
+
+
+def column_types(data: DataFrame) -> DataFrame:
+    return data.groupBy("upload_id", "column_position").agg(column_type(F.col("value")).alias("column_type"))
+
+
 def upload_columns(parsed: DataFrame) -> DataFrame:
     """One row per well-formed upload and header column, from the header line alone."""
     return parsed.where(~F.col("malformed") & (F.col("line_no") == 1)).select(
@@ -117,9 +131,9 @@ def upload_columns(parsed: DataFrame) -> DataFrame:
     ).select("upload_id", (F.col("pos") + 1).alias("column_position"), "column_name")
 
 
-def schemas(cell_table: DataFrame, parsed: DataFrame) -> DataFrame:
+def schemas(parsed: DataFrame) -> DataFrame:
     """Each well-formed upload's inferred column types, header-only columns typed double."""
-    types = cell_table.select("upload_id", "column_position", "column_type").distinct()
+    types = column_types(data_cells(parsed))
     return upload_columns(parsed).join(types, ["upload_id", "column_position"], "left").select(
         "upload_id", F.col("column_position").cast("long").alias("column_position"), "column_name",
         F.coalesce("column_type", F.lit("double")).alias("column_type"))
