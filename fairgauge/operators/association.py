@@ -47,15 +47,15 @@ def pair_counts(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def cramers_v(counts: DataFrame) -> DataFrame:
+def cramers_v(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Bias-corrected Cramér's V of each pair from its contingency counts, with n.
 
     chi2 = n * (sum o^2 / (row * col) - 1) needs no empty cells. phi2 = max(0,
     chi2/n - (k-1)(r-1)/(n-1)); r' = r - (r-1)^2/(n-1), k' likewise; V = min(1,
     sqrt(phi2 / min(r'-1, k'-1))), or 0 when r or k < 2, n < 2 or that denominator
-    is not positive.
+    is not positive. ``keys`` name the dataset of every row where several are counted at once.
     """
-    pair = ["column_a", "column_b"]
+    pair = [*keys, "column_a", "column_b"]
     with_margins = counts.select(
         *pair, "value_a", "value_b", F.col("count").cast("double").alias("o"),
         F.sum("count").over(Window.partitionBy(*pair, "value_a")).cast("double").alias("row"),

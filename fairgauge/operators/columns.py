@@ -62,19 +62,20 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return text_cells(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def column_counts(vc: DataFrame, info: DataFrame, n_rows: Column | int | None = None) -> DataFrame:
+def column_counts(vc: DataFrame, info: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per column: rows, missing, missing_pct (2 decimals, half-even), n_unique, kind and flags.
 
-    Columns of an empty table appear with zero counts.
+    Columns of an empty table appear with zero counts. ``keys`` name the dataset of every row
+    where several are profiled at once; so they do in the functions below.
     """
-    per = vc.groupBy("column_name").agg(
+    per = vc.groupBy(*keys, "column_name").agg(
         F.sum("count").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("count"))), F.lit(0)).alias("missing"),
         F.count("value").alias("n_unique"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("_non_null"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("count") * F.log(F.col("count")))).alias("_clnc"),
     )
-    out = info.join(per, "column_name", "left").na.fill(0, ["rows", "missing", "n_unique"])
+    out = info.join(per, [*keys, "column_name"], "left").na.fill(0, ["rows", "missing", "n_unique"])
     pct = F.when(F.col("rows") > 0, F.bround(F.col("missing") * 100.0 / F.col("rows"), 2)).otherwise(F.lit(0.0))
     kind = (F.when(F.col("n_unique") <= 2, "binary")
             .when(F.col("is_numeric") & (F.col("n_unique") > 10), "numeric")
@@ -84,7 +85,7 @@ def column_counts(vc: DataFrame, info: DataFrame, n_rows: Column | int | None =
     entropy = F.log(F.col("_non_null")) - F.col("_clnc") / F.col("_non_null")
     evenness = F.when(cat_like, entropy / F.log(F.col("n_unique")))
     return out.select(
-        "position", "column_name", "is_numeric", F.col("rows").cast("long").alias("rows"),
+        *keys, "position", "column_name", "is_numeric", F.col("rows").cast("long").alias("rows"),
         F.col("missing").cast("long").alias("missing"), pct.alias("missing_pct"),
         F.col("n_unique").cast("long").alias("n_unique"), kind.alias("kind"), cat_like.alias("categorical_like"),
         evenness.alias("_evenness"),
@@ -112,29 +113,30 @@ def role_hint() -> Column:
             .otherwise("feature"))
 
 
-def ranked_values(vc: DataFrame, limit: int | None = None) -> DataFrame:
+def ranked_values(vc: DataFrame, limit: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """Non-null values ranked per column by count descending, then value ascending.
 
     With ``limit`` the rank filter sits directly on the window, so Spark keeps only
     the first ``limit`` values of each column in every task before the shuffle.
     """
-    w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value"))
+    w = Window.partitionBy(*keys, "column_name").orderBy(F.col("count").desc(), F.col("value"))
     ranked = vc.where(F.col("value").isNotNull()).withColumn("rank", F.row_number().over(w))
     if limit is not None:
         ranked = ranked.where(F.col("rank") <= limit)
     return ranked.withColumn("rank", F.col("rank").cast("long"))
 
 
-def top_values(vc: DataFrame, counts: DataFrame, limit: int = TOP_VALUES) -> DataFrame:
+def top_values(vc: DataFrame, counts: DataFrame, limit: int = TOP_VALUES,
+               keys: Sequence[str] = ()) -> DataFrame:
     """The ``limit`` commonest values of each column plus one remainder row when values remain."""
-    top = ranked_values(vc, limit)
-    rows = counts.select("column_name", "rows", "missing", "n_unique")
-    shown = top.join(rows, "column_name").select(
-        "column_name", "rank", "value", "count",
+    top = ranked_values(vc, limit, keys)
+    rows = counts.select(*keys, "column_name", "rows", "missing", "n_unique")
+    shown = top.join(rows, [*keys, "column_name"]).select(
+        *keys, "column_name", "rank", "value", "count",
         F.bround(F.col("count") * 100.0 / F.col("rows"), 2).alias("pct"), F.lit(False).alias("is_aggregate"))
-    rest = top.groupBy("column_name").agg(F.sum("count").alias("_shown")).join(rows, "column_name") \
+    rest = top.groupBy(*keys, "column_name").agg(F.sum("count").alias("_shown")).join(rows, [*keys, "column_name"]) \
         .where(F.col("n_unique") > limit).select(
-            "column_name", F.lit(limit + 1).cast("long").alias("rank"), F.lit(REMAINDER).alias("value"),
+            *keys, "column_name", F.lit(limit + 1).cast("long").alias("rank"), F.lit(REMAINDER).alias("value"),
             (F.col("rows") - F.col("missing") - F.col("_shown")).alias("count"),
             F.bround((F.col("rows") - F.col("missing") - F.col("_shown")) * 100.0 / F.col("rows"), 2).alias("pct"),
             F.lit(True).alias("is_aggregate"))

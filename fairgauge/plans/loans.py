@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from fairgauge.operators import alerts as A
 from fairgauge.operators import association
 from fairgauge.operators import columns as C
+from fairgauge.operators.roles import bind_roles
+from fairgauge.plans.audit import audit_binary
 from fairgauge.plans.profile import column_profile, eligible, profile
 from fairgauge.sources.tables import read_table
 
@@ -68,11 +70,6 @@ def crosstabs(spark: SparkSession, folder: str) -> DataFrame:
     return profile(loans(spark, folder)).crosstabs
 
 
-def _parts(spark: SparkSession, folder: str):
-    result = profile(loans(spark, folder))
-    return result.columns, result.top_values, result.associations
-
-
 def alert_missing(spark: SparkSession, folder: str) -> DataFrame:
     _, counts = column_profile(loans(spark, folder))
     return A.missing(counts).select("column_name", "level", "missing_pct")
@@ -137,3 +134,34 @@ def outcome_share_by_group(spark: SparkSession, folder: str) -> DataFrame:
         F.col("column_a").alias("column_name"), F.col("value_a").alias("value"),
         F.col("value_b").cast("long").alias("outcome"), F.col("count").alias("rows"),
         (F.col("count") * 100.0 / F.sum("count").over(w)).alias("share_pct"))
+
+
+def audit_suggested(df: DataFrame, score: str, label: str, strong: float = 0.5) -> DataFrame:
+    """Audit a binary model on every column that the profile of its data suggests as protected.
+
+    These are the columns of few distinct values whose role hint is ``protected``. ``proxies``
+    lists the other ones with a Cramér's V of ``strong`` or more, in table order. Without
+    such a column, or with a score or label that is not 0 or 1, there are no rows.
+    """
+    report = profile(df)
+    suggested = report.columns.where("categorical_like AND role_hint = 'protected'").select("position", "column_name")
+    attributes = [r["column_name"] for r in sorted(suggested.collect())]
+    # A table of nulls alone stands in where nothing is suggested, so that the result keeps its columns.
+    bound = bind_roles(df if attributes else df.limit(0).withColumn("_none", F.lit(None).cast("string")),
+                       attributes or ["_none"], score, label)
+    proxies = report.associations.where(
+        F.col("column_a").isin(attributes) & F.col("column_b").isin(attributes) & (F.col("pos_a") != F.col("pos_b"))
+        & (F.col("cramers_v") >= strong)) if len(attributes) > 1 else None
+    groups = audit_binary(bound, attributes or ["_none"]).bias_metrics.select(
+        "attribute_name", "attribute_value", "group_size", "fpr", "fpr_disparity", "insufficient_sample", "fairness_conclusion")
+    if proxies is None:
+        return groups.withColumn("proxies", F.array().cast("array<string>"))
+    listed = proxies.groupBy(F.col("column_a").alias("attribute_name")).agg(
+        F.sort_array(F.collect_list(F.struct("pos_b", "column_b")))["column_b"].alias("proxies"))
+    return groups.join(listed, "attribute_name", "left") \
+        .withColumn("proxies", F.coalesce("proxies", F.array().cast("array<string>")))
+
+
+def audit_suggested_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit loan approvals on every column that the profile suggests as protected, naming its proxies."""
+    return audit_suggested(loans(spark, folder), OUTCOME, "pago_ok")

@@ -7,12 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairgauge.operators import alerts
+from fairgauge.operators import columns as C
+from fairgauge.operators.association import cramers_v
 from fairgauge.operators.columns import role_hint
 from fairgauge.operators.counts import binary_cells, finish_counts
 from fairgauge.operators.roles import LABEL, SCORE
 from fairgauge.plans.audit import judge
 from fairgauge.sources import uploads as U
-from fairgauge.sources.tables import read_table
+from fairgauge.sources.tables import read_table, written
 
 AUDIT_ATTRIBUTES = ["race", "sex", "age_cat"]
 AUDIT_NEEDS = [*AUDIT_ATTRIBUTES, "score", "label_value"]
@@ -122,3 +125,40 @@ def audit_each_upload(spark: SparkSession, folder: str) -> DataFrame:
     return judge(counts, ["upload_id"]).bias_metrics.select(
         "upload_id", "attribute_name", "attribute_value", "group_size", "tp", "fp", "tn", "fn", "fpr", "fpr_disparity",
         "fairness_conclusion")
+
+
+def paired_values(parsed: DataFrame, columns: DataFrame) -> DataFrame:
+    """How often two values stand in one line, for each two of an upload's listed ``columns``."""
+    listed = columns.groupBy("upload_id").agg(F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("_columns"))
+    present = """filter(transform(_columns, c -> named_struct('name', c.column_name, 'value', fields[c.position - 1])),
+        c -> c.value IS NOT NULL)"""
+    pairs = """flatten(transform(_present, (a, i) -> transform(slice(_present, i + 2, size(_present)), b -> named_struct(
+        'column_a', a.name, 'column_b', b.name, 'value_a', a.value, 'value_b', b.value))))"""
+    return parsed.where("NOT malformed AND line_no > 1").join(listed, "upload_id") \
+        .select("upload_id", F.expr(present).alias("_present")).select("upload_id", F.expr(f"inline({pairs})")) \
+        .groupBy("upload_id", "column_a", "column_b", "value_a", "value_b").agg(F.count("*").alias("count"))
+
+
+def every_upload_alert(parsed: DataFrame, min_group_size: int = 50) -> DataFrame:
+    """The data alerts of every well-formed upload, each profiled as a dataset of its own.
+
+    Which columns an upload has is data here, so any mix of files takes one plan. Headers may
+    repeat a name: columns are told apart by their place, which goes in front of the name.
+    """
+    keys = ["upload_id"]
+    placed = F.concat_ws(":", "column_position", "column_name").alias("column_name")
+    values = written(U.data_cells(parsed).groupBy("upload_id", placed, "value").agg(F.count("*").alias("count")), "upload-values")
+    info = U.upload_columns(parsed).select("upload_id", F.col("column_position").cast("long").alias("position"), placed,
+                                           F.lit(False).alias("is_numeric"))
+    counts = written(C.column_counts(values, info, keys), "upload-columns")
+    v = cramers_v(paired_values(parsed, counts.where("categorical_like")), keys)
+    place = {side: F.substring_index(f"column_{side}", ":", 1).cast("long").alias(f"pos_{side}") for side in "ab"}
+    matrix = v.select("upload_id", "column_a", "column_b", F.bround("cramers_v", 3).alias("cramers_v"), *place.values())
+    found = alerts.ordered(counts, C.top_values(values, counts, keys=keys), matrix, min_group_size, keys)
+    names = {c: F.regexp_replace(c, "^[0-9]+:", "") for c in ("column_a", "column_b")}
+    return found.withColumns(names)
+
+
+def upload_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data alert of every uploaded file, in reporting order."""
+    return every_upload_alert(parsed_uploads(spark, folder))
