@@ -12,7 +12,6 @@ that the language of every word is known and changes do occur.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-LETTER = re.compile(r"[^\W\d_]")
 FEATURE_BITS = 18
 SPAN = 60
 DRAW_CELLS = 16
@@ -148,7 +146,7 @@ def fit(spans: Sequence[tuple[str, str]], epochs: int = 6, rate: float = 0.3, se
 
 def label_texts(texts: Sequence[str | None], model: LanguageModel) -> list[tuple[str, float]]:
     """The main language of each text and its share of the words; ``und`` and 0 without a letter."""
-    words = [t.lower().encode().split() if t and LETTER.search(t) else [] for t in texts]
+    words = [t.lower().encode().split() if t and any(map(str.isalpha, t)) else [] for t in texts]
     lengths = np.array([len(w) for w in words], np.int64)
     ends = np.cumsum(lengths)
     if not lengths.sum():

@@ -63,7 +63,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Sentences match without the white space around them; blank lines neither match nor go.
     A text of fewer than three sentences stays as it is, and so does a null text.
     The first occurrence stays whole even where copies in the same document overlap it.
-    Rows repeated whole count as one document; an empty table gives no rows.
+    Rows repeated whole count as one document; an empty table gives no rows. Other columns stay
+    as they are, but for one named ``n_removed_lines``, which is replaced.
     """
     windows = saved(passage_windows(docs, id_col, text_col), "passage-windows")
     # Stored, so that the join can split the windows of a very common passage among tasks.
@@ -74,10 +75,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     covered = later.withColumn("sentence", F.explode(F.expr(
         f"filter(sequence(n, n + {SIZE - 1}), p -> NOT ({same}) OR n > first.n AND p >= first.n + {SIZE})"))) \
         .groupBy("id", "mark").agg(F.collect_set("sentence").alias("_covered"))
-    joined = docs.withColumn("_mark", F.xxhash64(text_col)).join(
-        covered, F.col(id_col).eqNullSafe(F.col("id")) & (F.col("_mark") == F.col("mark")), "left")
-    text = F.expr(f"IF(_covered IS NULL, {text_col}, {without(text_col, '_covered')})")
-    lines = f"""transform(array(filter({placed_sentences(text_col)}, s -> btrim(s.s, ' \\t\\r') <> '')),
+    # The row stays whole until the end, so that its columns may have any name.
+    text = f"doc.`{text_col}`"
+    joined = docs.select(F.struct("*").alias("doc"), F.xxhash64(text_col).alias("own")).join(
+        covered, F.expr(f"doc.`{id_col}` <=> id AND own = mark"), "left")
+    lines = f"""transform(array(filter({placed_sentences(text)}, s -> btrim(s.s, ' \\t\\r') <> '')),
         c -> size(array_distinct(transform(_covered, n -> c[n].i))))[0]"""
-    order = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns]
-    return joined.select(*order, F.expr(f"IF(_covered IS NULL, 0, {lines})").alias("n_removed_lines"))
+    cut = F.expr(f"IF(_covered IS NULL, {text}, {without(text, '_covered')})")
+    columns = [cut.alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns if c != "n_removed_lines"]
+    return joined.select(*columns, F.expr(f"IF(_covered IS NULL, 0, {lines})").alias("n_removed_lines"))

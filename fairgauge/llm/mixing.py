@@ -89,7 +89,8 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Weights, budget_share:
     rows. Null level values are leaves of their own. Where ``weights`` names some values of a
     level, all others, null included, get one hundredth together, and more only when the
     named ones are used up. Repeated rows are drawn together or
-    not at all; an empty table gives no rows.
+    not at all; an empty table gives no rows. ``epoch`` and ``tokens`` replace columns of these
+    names; all others stay, whatever they are called, but for names that start with ``_``.
     """
     levels = list(levels)
     count = tokens if tokens is not None else F.ceil(F.octet_length(text_or_empty(text_col)) / 4)
@@ -104,8 +105,11 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Weights, budget_share:
 
     # The last pass ends at a point of its random order. Running sums first find the cell of
     # the order that holds the point, then the point itself, so no leaf is sorted in one task.
-    place = F.xxhash64(F.lit(seed), "passes", id_col, "tokens")
-    last = sizes.join(plan, F.col("_leaf") == F.col("leaf")).select("leaf", "rest", "tokens", place.alias("place")) \
+    def place(row_id: str, passes: str) -> Column:
+        return F.xxhash64(F.lit(seed), passes, row_id, "tokens")
+
+    last = sizes.select(F.col("_leaf").alias("leaf"), F.col(id_col).alias("id"), "tokens").join(plan, "leaf") \
+        .select("leaf", "rest", "tokens", place("id", "passes").alias("place")) \
         .withColumn("cell", F.shiftright("place", 64 - CELL_BITS))
     cells = last.groupBy("leaf", "cell").agg(F.sum("tokens").alias("held"))
     up_to = Window.partitionBy("leaf").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -114,10 +118,11 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Weights, budget_share:
     ends = last.join(cells, ["leaf", "cell"]).where("start <= rest").withColumn("end", F.col("start") + running) \
         .where("end <= rest").groupBy("leaf").agg(F.max("place").alias("last_place"))
     # Stored, so that Spark knows its size: while the leaves fit a broadcast, no text is shuffled.
-    chosen = saved(plan.join(ends, "leaf", "left").select(F.col("leaf").alias("_l"), "passes", "last_place"), "mix-draws")
+    chosen = saved(plan.join(ends, "leaf", "left").select(F.col("leaf").alias("_l"), F.struct("passes", "last_place").alias("_draw")), "mix-draws")
 
     drawn = marked.join(chosen, F.col("_leaf") == F.col("_l"))
-    times = F.col("passes") + F.coalesce((place <= F.col("last_place")).cast("int"), F.lit(0))
+    in_last = place(id_col, "_draw.passes") <= F.col("_draw.last_place")
+    times = F.col("_draw.passes") + F.coalesce(in_last.cast("int"), F.lit(0))
     epochs = F.expr("filter(sequence(0, _times), e -> e < _times)")
     return drawn.withColumn("_times", times).withColumn("epoch", F.explode(epochs)) \
-        .drop("_leaf", "_l", "passes", "last_place", "_times")
+        .drop("_leaf", "_l", "_draw", "_times")

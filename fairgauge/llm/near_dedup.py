@@ -57,9 +57,10 @@ def shingle_set(text: str, size: int) -> np.ndarray:
 def similarity_sketch(items: np.ndarray, size: int) -> np.ndarray:
     """A sketch of ``size`` coordinates; two sets agree in each with the probability of their similarity."""
     sketch = np.full(size, EMPTY)
+    bits = max(9, (2 * size - 1).bit_length())  # hold the turn; the hash has the rest
     for turn in range(2 * size):
         h = mixed(items + np.uint64(int(GOLDEN) * (turn + 1) % 2**64))
-        value = np.uint64(turn << 55) | (h >> np.uint64(9))
+        value = np.uint64(turn << 64 - bits) | (h >> np.uint64(bits))
         if turn < size:
             np.minimum.at(sketch, (mixed(h) % np.uint64(size)).astype(np.intp), value)
         else:
@@ -167,8 +168,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col
     shared = members.groupBy("bucket").agg(F.count("*").alias("held"), F.sum("n").alias("shingles")).where("held > 1")
     members = saved(members.drop("n").join(shared, "bucket"), "bucket-members")
     weight = members.groupBy("id").agg(F.sum("held").alias("weight"))
-    centers = saved(members.join(weight, "id").groupBy("bucket").agg(F.max_by(
-        "id", F.struct("weight", -F.col("id"))).alias("center")), "bucket-centers")
+    centers = saved(members.join(weight, "id").groupBy("bucket").agg(F.min_by(
+        "id", F.struct(-F.col("weight"), "id")).alias("center")), "bucket-centers")
 
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")) \
         .join(weight.select("id"), "id", "left_semi")
