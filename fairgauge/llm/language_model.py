@@ -1,18 +1,22 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 A word's probability has two factors: that of its class given the words before it, and that
-of the word within its class. The class comes from a maximum-entropy model (a softmax) over
-hashed features: the last word, the last two, and the last but one alone. Frequent words
-fill classes of about equal weight; all others form one class, in which unseen words count as
-one word, with the share that words seen once suggest for them. Word counts cover the whole corpus, and
-weights are trained by gradient updates that every task computes on its own documents and
-Spark averages.
+of the word within its class. Frequent words fill classes of about equal weight; all others
+form one class, in which unseen words count as one word, with the share that words seen once
+suggest for them.
+
+The class comes from a maximum-entropy model (a softmax) over three hashed features: the last
+word, the last two, and the last with the third last, which skips the one between. All three
+hold the last word, so the words to predict are dealt by it: each shard trains the weights of
+its own last words by gradient updates and scores every text's share of them. The number of
+shards follows the number of words, so the weights grow with the corpus while a task holds a
+fixed number. A last word too common for one shard is spread over several by the text it stands in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +27,11 @@ from pyspark.sql import functions as F
 from fairgauge.llm.common import saved, text_or_empty
 
 CLASSES = 16
-FEATURES = 1 << 12
+CELL_BITS = 19  # cells of each feature in a shard; three cells and a class share 64 bits
+SHARD_WORDS = 1 << 20
 END = 0  # stands for the end of a text, which counts as a word
-BATCH = 5_000
+BATCH = 1 << 14
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -34,7 +40,7 @@ class WordModel:
     counts: np.ndarray  # how often each occurs
     classes: np.ndarray  # the class of each
     within: np.ndarray  # log10 of its share of that class
-    weights: np.ndarray  # features x classes
+    prior: np.ndarray  # log of each class's share of all words
 
 
 def hashes(words: list[bytes]) -> np.ndarray:
@@ -51,45 +57,58 @@ def find(frequent: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(frequent[at] == words, at, -1)
 
 
-def features(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Per word, its three hashed contexts; ``first`` marks where texts begin."""
-    h = words.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    last = np.append(np.uint64(1), h[:-1])
-    last[first] = 1
-    skip = np.append(np.uint64(1), last[:-1])
-    skip[first] = 1
-    pair = (last ^ (skip >> np.uint64(7))) * np.uint64(0xBF58476D1CE4E5B9)
-    both = np.stack([last, skip * np.uint64(0x94D049BB133111EB), pair])
-    part = FEATURES // 4
-    return (both >> np.uint64(40)).astype(np.int64) % part + part * np.arange(1, 4)[:, None]
+def earlier(words: np.ndarray) -> np.ndarray:
+    """The word before each; ``END`` before the first, which is also what stands between texts."""
+    return np.append(END, words[:-1])
 
 
-def class_scores(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Log probabilities of all classes; the first feature is always on."""
-    scores = weights[0] + weights[contexts].sum(axis=0)
+def features(words: np.ndarray) -> np.ndarray:
+    """The three hashed contexts of each word of some texts in a row, packed into one number."""
+    last = earlier(words)
+    second = np.where(last == END, END, earlier(last))
+    third = np.where(second == END, END, earlier(second))
+    packed = np.zeros(len(words), np.uint64)
+    for word, salt in ((END, 1), (second, 2), (third, 3)):
+        h = (last.view(np.uint64) * MIX + np.asarray(word).astype(np.int64).view(np.uint64) + np.uint64(salt)) * MIX
+        h = (h ^ (h >> np.uint64(32))) * MIX
+        packed = (packed << np.uint64(CELL_BITS)) | (h >> np.uint64(64 - CELL_BITS))
+    return packed
+
+
+def unpacked(packed: np.ndarray) -> np.ndarray:
+    """The rows of the weight table that each packed context switches on."""
+    kinds = np.arange(3, dtype=np.uint64)[:, None]
+    cells = (packed >> (kinds * np.uint64(CELL_BITS))) & np.uint64((1 << CELL_BITS) - 1)
+    return (cells | (kinds << np.uint64(CELL_BITS))).astype(np.int32)
+
+
+def class_scores(weights: np.ndarray, prior: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Log probabilities of all classes after each context."""
+    scores = prior + weights[contexts[0]] + weights[contexts[1]] + weights[contexts[2]]
     scores -= scores.max(axis=1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def gradient_pass(model: WordModel, words: np.ndarray, first: np.ndarray, rate: float = 0.2) -> None:
-    """Update the model's weights in place, one mini-batch of words after another."""
-    at = find(model.words, words)
-    wanted = np.where(at < 0, CLASSES - 1, model.classes[at])
-    contexts = features(words, first)
-    for start in range(0, len(words), BATCH):
-        part, goal = contexts[:, start:start + BATCH], wanted[start:start + BATCH]
-        error = -np.exp(class_scores(model.weights, part))
-        error[np.arange(len(goal)), goal] += 1
-        model.weights[0] += rate * error.mean(axis=0)
-        for row in part:
-            seen = np.bincount(row, minlength=FEATURES) + 10.0
-            for k in range(CLASSES):
-                model.weights[:, k] += rate * np.bincount(row, error[:, k], FEATURES) / seen
+def gradient_step(weights: np.ndarray, squares: np.ndarray, prior: np.ndarray, contexts: np.ndarray,
+                  wanted: np.ndarray, times: np.ndarray, rate: float) -> None:
+    """One update of the weights in place; a cell's steps shrink with the gradients it has had."""
+    error = -np.exp(class_scores(weights, prior, contexts))
+    error[np.arange(len(wanted)), wanted] += 1
+    error *= times[:, None]
+    for cells in contexts:
+        order = np.argsort(cells)
+        cells = cells[order]
+        starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+        slope, cell = np.add.reduceat(error[order], starts), cells[starts]
+        squares[cell] += (slope * slope).sum(axis=1)
+        weights[cell] += rate * slope / np.sqrt(squares[cell] + 1)[:, None]
 
 
-def text_words(batch: pa.RecordBatch, column: int) -> Iterator[list[bytes]]:
+def text_words(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Each text's own hash and its words."""
     for text in batch.column(column).to_pylist():
-        yield text.encode().lower().split()
+        lower = text.encode().lower()
+        yield xxhash.xxh3_64_intdigest(lower), lower.split()
 
 
 def parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -102,65 +121,113 @@ def count_words(texts: DataFrame) -> DataFrame:
     """``word`` (hash) and ``n`` over all texts; each task sends a word once per few thousand texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, 5000):
-            word, n = np.unique(np.concatenate([hashes(w) for w in text_words(batch, 0)]), return_counts=True)
+            word, n = np.unique(np.concatenate([hashes(w) for _, w in text_words(batch, 0)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], names=["word", "n"])
 
     return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def trained_weights(texts: DataFrame, model: WordModel) -> np.ndarray:
-    """The average of the weights that every task reaches on its own texts, by their number of words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen, held, size = replace(model, weights=model.weights.copy()), 0, [], 0
+def fit_word_model(counts: DataFrame, total: int, frequent_words: int) -> WordModel:
+    """Classes and shares of the commonest words, ``frequent_words`` at most, and of the end.
 
-        def learn() -> None:
-            first = np.cumsum([0, *map(len, held[:-1])])
-            gradient_pass(own, np.concatenate(held), first)
-
-        for batch in parts(batches):
-            for words in text_words(batch, 0):
-                held.append(hashes(words))
-                size += len(held[-1])
-                if size >= 40 * BATCH:
-                    learn()
-                    seen, held, size = seen + size, [], 0
-        if held:
-            learn()
-        seen += size
-        change = (own.weights - model.weights).ravel()
-        cell = np.flatnonzero(change)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(cell, -1)), pa.array(np.append(change[cell] * seen, seen))], names=["cell", "change"])
-
-    sums = texts.mapInArrow(run, "cell long, change double").groupBy("cell").agg(F.sum("change").alias("change")).collect()
-    total = {r["cell"]: r["change"] for r in sums}
-    seen = total.pop(-1, 0.0)
-    weights = model.weights.copy().ravel()
-    if seen:
-        weights[list(total)] += np.array(list(total.values())) / seen
-    return weights.reshape(model.weights.shape)
-
-
-def fit_word_model(texts: DataFrame, counts: DataFrame, frequent_words: int, passes: int) -> WordModel:
-    """Classes and shares of the ``frequent_words`` commonest words, and trained weights."""
-    top = counts.orderBy(F.desc(F.col("word") == END), F.desc("n"), "word").limit(frequent_words).collect()
-    words, n = (np.array([r[c] for r in top], np.int64) for c in ("word", "n"))
-    before = np.cumsum(n) - n
-    classes = (before * (CLASSES - 1) // max(1, n.sum())).astype(np.int64)
-    within = np.log10(n / np.bincount(classes, n, CLASSES)[classes]) if len(n) else np.zeros(0)
+    A histogram of the counts, in steps of 3 %, gives the count from which words are frequent,
+    so no more words than that reach the driver.
+    """
+    step = F.floor(F.log("n") * 32)
+    cutoff, above = None, 0
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        above += row["count"]
+        if above > frequent_words:
+            break
+        cutoff = row["step"]
+    frequent = F.lit(False) if cutoff is None else step >= cutoff
+    top = sorted(((r["n"], r["word"]) for r in counts.where(frequent | (F.col("word") == END)).collect()), reverse=True)
+    n, words = np.array(top, np.int64).reshape(-1, 2).T
+    classes = (np.cumsum(n) - n) * (CLASSES - 1) // max(1, n.sum())
+    held = np.bincount(classes, n, CLASSES)
+    held[-1] = total - n.sum()
     order = np.argsort(words)
-    model = WordModel(words[order], n[order], classes[order], within[order], np.zeros((FEATURES, CLASSES)))
-    for _ in range(passes if len(words) else 0):
-        model.weights = trained_weights(texts, model)
-    return model
+    return WordModel(words[order], n[order], classes[order], np.log10(n / held[classes])[order],
+                     np.log((held + 0.5) / (total + 0.5 * CLASSES)).astype(np.float32))
 
 
-def text_score(model: WordModel, hashed: np.ndarray, at: np.ndarray) -> float:
-    """The log10 probability of one text but for the shares of its rare words."""
-    rare = at < 0
-    classes = np.where(rare, CLASSES - 1, model.classes[at])
-    chance = class_scores(model.weights, features(hashed, np.array([0])))[np.arange(len(at)), classes].sum()
-    return float(chance / np.log(10) + model.within[at[~rare]].sum())
+EVENTS = "shard long, texts array<long>, times array<int>, lengths array<int>, events array<long>"
+
+
+def dealt_words(model: WordModel, shards: int, share: float) -> Callable:
+    """A function that deals the words of (text, held out) rows to ``shards`` by the word before.
+
+    Equal texts that a task meets together are dealt once; ``times`` says how many of them
+    may be learned from. ``share`` is how many shards each count of a frequent word fills.
+    """
+    spread = np.append(np.ceil(model.counts * share), 1).astype(np.uint64)  # the last is for all rare words
+
+    def deal(held: dict[int, list]) -> pa.RecordBatch:
+        keys = np.fromiter(held, np.uint64, len(held))
+        times = np.array([t for t, _ in held.values()], np.int32)
+        words = np.concatenate([w for _, w in held.values()])
+        text = np.repeat(np.arange(len(held)), [len(w) for _, w in held.values()])
+        at, last = find(model.words, words), earlier(words)
+        classes = np.where(at < 0, CLASSES - 1, model.classes[at]).astype(np.uint64)
+        events = features(words) | (classes << np.uint64(3 * CELL_BITS))
+        own = (last.view(np.uint64) + keys[text] % spread[find(model.words, last)]) * MIX
+        shard = ((own >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
+        order = np.lexsort((text, shard))
+        shard, text = shard[order], text[order]
+        new_shard = np.append(True, shard[1:] != shard[:-1])
+        runs = np.flatnonzero(new_shard | np.append(True, text[1:] != text[:-1]))
+        rows = np.flatnonzero(new_shard)
+        by_text = pa.array(np.append(np.searchsorted(runs, rows), len(runs)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(by_text, pa.array(v)) for v in (
+            keys[text[runs]].view(np.int64), times[text[runs]], np.diff(np.append(runs, len(text))).astype(np.int32))]
+        lists.append(pa.ListArray.from_arrays(pa.array(np.append(rows, len(text)).astype(np.int32)),
+                                              pa.array(events[order].view(np.int64))))
+        return pa.RecordBatch.from_arrays([pa.array(shard[rows]), *lists],
+                                          names=["shard", "texts", "times", "lengths", "events"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = {}, 0
+        for batch in parts(batches):
+            for (key, words), out in zip(text_words(batch, 0), batch.column(1).to_pylist()):
+                if key not in held:
+                    held[key] = [0, hashes(words)]
+                    size += len(words) + 1
+                held[key][0] += not out
+                if size >= SHARD_WORDS:
+                    yield deal(held)
+                    held, size = {}, 0
+        if held:
+            yield deal(held)
+
+    return run
+
+
+def shard_scores(prior: np.ndarray, passes: int, rate: float = 0.5) -> Callable:
+    """A function that trains one shard's weights and sums the log10 class probabilities of its words by text."""
+    def run(table: pa.Table) -> pa.Table:
+        texts, times, lengths, events = (np.concatenate([chunk.flatten().to_numpy() for chunk in table[c].chunks])
+                                         for c in ("texts", "times", "lengths", "events"))
+        packed = events.view(np.uint64)
+        wanted = (packed >> np.uint64(3 * CELL_BITS)).astype(np.int64)
+        text = np.repeat(np.arange(len(texts)), lengths)
+        weights = np.zeros((3 << CELL_BITS, CLASSES), np.float32)
+        squares = np.zeros(len(weights), np.float32)
+        learned = np.flatnonzero(times[text] > 0)
+        learned = learned[np.argsort(texts[text[learned]], kind="stable")]  # the same order in every run
+        for _ in range(passes):
+            for start in range(0, len(learned), BATCH):
+                some = learned[start:start + BATCH]
+                gradient_step(weights, squares, prior, unpacked(packed[some]), wanted[some],
+                              times[text[some]].astype(np.float32), rate)
+        chance = np.zeros(len(packed))
+        for start in range(0, len(packed), BATCH):
+            goal = wanted[start:start + BATCH]
+            scores = class_scores(weights, prior, unpacked(packed[start:start + BATCH]))
+            chance[start:start + BATCH] = scores[np.arange(len(goal)), goal]
+        return pa.table({"text_key": texts, "chance": np.bincount(text, chance, len(texts)) / np.log(10),
+                         "words": lengths.astype(np.int64)})
+
+    return run
 
 
 def score_texts(docs: DataFrame, held_out: Column, frequent_words: int = 1 << 17, passes: int = 2,
@@ -174,44 +241,54 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_words: int = 1 << 17
     an empty table gives no rows.
     """
     held = F.coalesce(held_out, F.lit(False))
-    texts = docs.where(~held).select(text_or_empty(text_col).alias("text"))
-    counts = saved(count_words(texts), "word-counts")
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    model = fit_word_model(texts, counts, frequent_words, passes)
+    texts = docs.select(text_or_empty(text_col).alias("text"), held.alias("held_out"))
+    counts = saved(count_words(texts.where(~F.col("held_out")).select("text")), "word-counts")
+    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"),
+                        F.count_if(F.col("n") == 1).alias("once")).first()
+    model = fit_word_model(counts, totals["n"], frequent_words)
     learned = len(model.words) > 0
     rest = max(1, totals["n"] - int(model.counts.sum()))
-    unseen = min(0.5, max(1, counts.where("n = 1").count()) / rest)
+    unseen = min(0.5, max(1, totals["once"]) / rest)
     log_all = float(np.log10(totals["n"] + 0.5 * (totals["v"] + 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
-            columns: list[list] = [[] for _ in range(6)]
-            for words in text_words(batch, 2):
+            columns: list[list] = [[] for _ in range(7)]
+            for key, words in text_words(batch, 2):
                 hashed = hashes(words)
                 at = find(model.words, hashed)
-                known = model.counts[at[at >= 0]]
-                rare, times = np.unique(hashed[at < 0], return_counts=True)
-                values = (len(hashed), len(known), float(np.log10(known + 0.5).sum()),
-                          text_score(model, hashed, at) if learned else None, rare, times)
+                at, others = at[at >= 0], hashed[at < 0]
+                rare, times = np.unique(others, return_counts=True)
+                values = (len(hashed), len(at), float(np.log10(model.counts[at] + 0.5).sum()),
+                          float(model.within[at].sum()), rare, times, np.uint64(key).astype(np.int64))
                 for column, value in zip(columns, values):
                     column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns, kinds)],
-                                             names=["id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "times"])
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *map(pa.array, columns, kinds)],
+                names=["id", "held_out", "n_tokens", "n_known", "base", "within", "rare", "times", "text_key"])
 
     source = docs.select(F.col(id_col).alias("id"), held.alias("held_out"), text_or_empty(text_col))
     scored = saved(source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, held_out boolean, "
-                                          "n_tokens long, n_known long, base double, score double, rare array<long>, "
-                                          "times array<long>").withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+                                          "n_tokens long, n_known long, base double, within double, rare array<long>, "
+                                          "times array<long>, text_key long").withColumn("row", F.monotonically_increasing_id()),
+                   "scored-texts")
     # Counts of the other words are joined, for no table of all words fits a task.
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", "w.*")
     found = rare.join(counts, F.col("rare") == F.col("word"), "left").groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_base"),
         F.sum(F.col("times") * F.log10(F.coalesce((1 - unseen) * F.col("n") / rest, F.lit(unseen)))).alias("more_score"))
+    words = scored.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    deal = dealt_words(model, words // SHARD_WORDS + 1, words / SHARD_WORDS / max(1, totals["n"]))
+    # Equal texts that several tasks dealt have the same sums, so their mean per word is right for each.
+    chances = texts.mapInArrow(deal, EVENTS).groupBy("shard") \
+        .applyInArrow(shard_scores(model.prior, passes), "text_key long, chance double, words long") \
+        .groupBy("text_key").agg((F.sum("chance") / F.sum("words")).alias("chance"))
     base = F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * log_all
-    return scored.join(found, "row", "left").select(
+    score = F.col("within") + F.coalesce("more_score", F.lit(0.0)) + F.col("chance") * F.col("n_tokens")
+    return scored.join(found, "row", "left").join(chances, "text_key", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(totals["n"]).cast("long").alias("train_tokens"),
         F.when(F.lit(totals["n"] > 0), base).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
+        F.when(F.lit(learned), score).alias("score"))

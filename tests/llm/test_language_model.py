@@ -2,10 +2,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fairgauge.llm.language_model import score_texts
+from fairgauge.llm.language_model import CLASSES, END, WordModel, dealt_words, features, score_texts
 from tests.llm.rows import SCHEMA, odd_documents
 
 
@@ -47,3 +49,41 @@ def test_nothing_to_learn_from(spark):
     rows = score_texts(docs, F.lit(True)).collect()
     assert len(rows) == docs.count() and {(r.base_score, r.score, r.n_known) for r in rows} == {(None, None, 0)}
     assert score_texts(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_context_lowers_the_surprise_of_held_out_texts(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(words[k] + " " + words[k - 1] for k in rng.choices(range(40), k=60)),
+                                   None, None, None) for i in range(400)], SCHEMA)
+    blind, seeing = ({r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 5 == 1, passes=p).collect() if r.held_out}
+                     for p in (0, 4))
+    assert sum(seeing.values()) > 0.85 * sum(blind.values())
+
+
+def test_equal_texts_are_scored_alike_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr("fairgauge.llm.language_model.SHARD_WORDS", 500)
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randrange(60))) for _ in range(40)]
+    docs = spark.createDataFrame([(i, texts[i % 40], None, None, None) for i in range(400)], SCHEMA).repartition(7)
+    rows = score_texts(docs, F.col("doc_id") % 5 == 1, 5).collect()
+    by_text = {}
+    for r in rows:
+        by_text.setdefault(r.doc_id % 40, []).append(r.score)
+    assert len(rows) == 400
+    for scores in by_text.values():
+        assert scores == pytest.approx([scores[0]] * 10)
+
+
+def test_events_hold_every_word_once():
+    model = WordModel(np.array([END, 7]), np.array([3, 9]), np.array([0, 1]), np.zeros(2), np.zeros(CLASSES))
+    batches = pa.RecordBatch.from_pylist([{"text": "a b a", "held_out": False}, {"text": "", "held_out": True},
+                                          {"text": "a b a", "held_out": False}])
+    rows = [r for b in dealt_words(model, 4, 0.5)(iter([batches])) for r in b.to_pylist()]
+    assert sum(len(r["events"]) for r in rows) == sum(sum(r["lengths"]) for r in rows) == 5
+    assert {t for r in rows for t in r["times"]} == {0, 2}
+    assert len({r["shard"] for r in rows}) == len(rows)
+    # The same words in the same place have the same contexts, whatever text stands before.
+    a, b = np.array([7, 5, 7, END]), np.array([7] * 50 + [END])
+    one, two = features(np.concatenate([a, b])), features(np.concatenate([b, a]))
+    assert one[:4].tolist() == two[-4:].tolist()
