@@ -82,26 +82,32 @@ def unpacked(packed: np.ndarray) -> np.ndarray:
     return (cells | (kinds << np.uint64(CELL_BITS))).astype(np.int32)
 
 
-def class_scores(weights: np.ndarray, prior: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Log probabilities of all classes after each context."""
-    scores = prior + weights[contexts[0]] + weights[contexts[1]] + weights[contexts[2]]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def class_odds(weights: np.ndarray, prior: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The odds of all classes after each context, and their sums."""
+    scores = prior + weights[contexts[0]]
+    scores += weights[contexts[1]]
+    scores += weights[contexts[2]]
+    odds = np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
+    return odds, odds @ np.ones(CLASSES, np.float32)
 
 
 def gradient_step(weights: np.ndarray, squares: np.ndarray, prior: np.ndarray, contexts: np.ndarray,
                   wanted: np.ndarray, times: np.ndarray, rate: float) -> None:
     """One update of the weights in place; a cell's steps shrink with the gradients it has had."""
-    error = -np.exp(class_scores(weights, prior, contexts))
-    error[np.arange(len(wanted)), wanted] += 1
-    error *= times[:, None]
+    odds, total = class_odds(weights, prior, contexts)
+    error = odds * (-times / total)[:, None]
+    error[np.arange(len(wanted)), wanted] += times
     for cells in contexts:
         order = np.argsort(cells)
         cells = cells[order]
         starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
-        slope, cell = np.add.reduceat(error[order], starts), cells[starts]
-        squares[cell] += (slope * slope).sum(axis=1)
-        weights[cell] += rate * slope / np.sqrt(squares[cell] + 1)[:, None]
+        slope, cell = error[order[starts]], cells[starts]
+        size = np.diff(np.append(starts, len(cells)))
+        many = size > 1  # most cells are met once, and need no sum
+        if many.any():
+            slope[many] = np.add.reduceat(error[order[np.repeat(many, size)]], np.cumsum(size[many]) - size[many])
+        squares[cell] += np.einsum("ij,ij->i", slope, slope)
+        weights[cell] += slope * (rate / np.sqrt(squares[cell] + 1))[:, None]
 
 
 def text_words(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, list[bytes]]]:
@@ -170,9 +176,10 @@ def dealt_words(model: WordModel, shards: int, share: float) -> Callable:
         at, last = find(model.words, words), earlier(words)
         classes = np.where(at < 0, CLASSES - 1, model.classes[at]).astype(np.uint64)
         events = features(words) | (classes << np.uint64(3 * CELL_BITS))
-        own = (last.view(np.uint64) + keys[text] % spread[find(model.words, last)]) * MIX
+        before = np.append(find(model.words, last[:1]), at[:-1])
+        own = (last.view(np.uint64) + keys[text] % spread[before]) * MIX
         shard = ((own >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
-        order = np.lexsort((text, shard))
+        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
         shard, text = shard[order], text[order]
         new_shard = np.append(True, shard[1:] != shard[:-1])
         runs = np.flatnonzero(new_shard | np.append(True, text[1:] != text[:-1]))
@@ -202,35 +209,35 @@ def dealt_words(model: WordModel, shards: int, share: float) -> Callable:
     return run
 
 
-def shard_scores(prior: np.ndarray, passes: int, rate: float = 0.5) -> Callable:
+def shard_scores(prior: np.ndarray, passes: int, rate: float = 1.0) -> Callable:
     """A function that trains one shard's weights and sums the log10 class probabilities of its words by text."""
     def run(table: pa.Table) -> pa.Table:
         texts, times, lengths, events = (np.concatenate([chunk.flatten().to_numpy() for chunk in table[c].chunks])
                                          for c in ("texts", "times", "lengths", "events"))
-        packed = events.view(np.uint64)
-        wanted = (packed >> np.uint64(3 * CELL_BITS)).astype(np.int64)
         text = np.repeat(np.arange(len(texts)), lengths)
+        # The same word after the same context is one event that counts several times.
+        packed, event = np.unique(events.view(np.uint64), return_inverse=True)
+        wanted = (packed >> np.uint64(3 * CELL_BITS)).astype(np.int64)
+        seen = np.bincount(event, times[text], len(packed)).astype(np.float32)
         weights = np.zeros((3 << CELL_BITS, CLASSES), np.float32)
         squares = np.zeros(len(weights), np.float32)
-        learned = np.flatnonzero(times[text] > 0)
-        learned = learned[np.argsort(texts[text[learned]], kind="stable")]  # the same order in every run
+        learned = np.random.default_rng(0).permutation(np.flatnonzero(seen))
         for _ in range(passes):
             for start in range(0, len(learned), BATCH):
                 some = learned[start:start + BATCH]
-                gradient_step(weights, squares, prior, unpacked(packed[some]), wanted[some],
-                              times[text[some]].astype(np.float32), rate)
+                gradient_step(weights, squares, prior, unpacked(packed[some]), wanted[some], seen[some], rate)
         chance = np.zeros(len(packed))
         for start in range(0, len(packed), BATCH):
             goal = wanted[start:start + BATCH]
-            scores = class_scores(weights, prior, unpacked(packed[start:start + BATCH]))
-            chance[start:start + BATCH] = scores[np.arange(len(goal)), goal]
-        return pa.table({"text_key": texts, "chance": np.bincount(text, chance, len(texts)) / np.log(10),
-                         "words": lengths.astype(np.int64)})
+            odds, total = class_odds(weights, prior, unpacked(packed[start:start + BATCH]))
+            chance[start:start + BATCH] = np.log10(odds[np.arange(len(goal)), goal] / total)
+        chance = np.bincount(text, chance[event], len(texts))
+        return pa.table({"text_key": texts, "chance": chance, "words": lengths.astype(np.int64)})
 
     return run
 
 
-def score_texts(docs: DataFrame, held_out: Column, frequent_words: int = 1 << 17, passes: int = 2,
+def score_texts(docs: DataFrame, held_out: Column, frequent_words: int = 1 << 17, passes: int = 1,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``held_out``, word counts, a smoothed unigram ``base_score`` and the model's ``score``.
 
