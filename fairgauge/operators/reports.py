@@ -16,6 +16,11 @@ from fairgauge.operators.metrics import scope
 from fairgauge.operators.verdicts import group_conclusion, mark_reliable
 
 
+def value_order(df: DataFrame) -> Column:
+    """Groups in the order of their numbers; saved results have no such column, so it comes from the names."""
+    return F.col(ORDER) if ORDER in df.columns else F.col("attribute_value").try_cast("double")
+
+
 def holds(disparity: Column, tolerance: float = 1.25) -> Column:
     """True when the disparity is null or within [1/tolerance, tolerance]."""
     lo, hi = 1.0 / tolerance, float(tolerance)
@@ -132,7 +137,7 @@ def fair_tolerance_threshold(bias: DataFrame, keys: Sequence[str], min_group_siz
     """
     kept = mark_reliable(bias, keys, min_group_size).where("_kept")
     cells = kept.select(
-        *scope(keys), "attribute_value", ORDER,
+        *scope(keys), "attribute_value", value_order(kept).alias(ORDER),
         F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(m).alias("metric"),
                                      F.col(f"{m}_disparity").alias("d")) for i, m in enumerate(metrics)])).alias("c"),
     ).where(F.col("c.d").isNotNull())
@@ -185,7 +190,7 @@ def disparity_chart_table(bias: DataFrame, keys: Sequence[str], metric: str = "f
     if attribute not in (None, "", "all", "todas"):
         df = df.where(F.col("attribute_name") == attribute)
     w = Window.partitionBy(*scope(keys))
-    rank = F.row_number().over(w.orderBy(F.col("group_size").desc(), F.col(ORDER), F.col("attribute_value")))
+    rank = F.row_number().over(w.orderBy(F.col("group_size").desc(), value_order(df), F.col("attribute_value")))
     share = F.try_divide(F.col("group_size").cast("double"), F.sum("group_size").over(w).cast("double"))
     return df.select(*keys, "attribute_name", "attribute_value", "group_size", f"{metric}_disparity",
                      rank.cast("long").alias("tile_rank"), share.alias("area_share"),
