@@ -1,20 +1,24 @@
 """Associations between categorical columns: pair counts, Cramér's V and crosstabs.
 
-Pair counts come from one pass: each row is expanded into one record per
-unordered column pair (both values non-null) and counted with partial
-aggregation. Only low-cardinality columns take part, so each pair's table is
-small and the shuffle carries at most a few thousand cells per pair per task.
+Pair counts come from one pass that copies no row per pair, so wide tables stay cheap:
+every task numbers the values of each column once and adds up one small block of counts
+per pair of columns. The shuffle carries at most the cells of these blocks per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairgauge.operators.columns import as_text
 
+# Largest block of counts that a task keeps per pair; it holds two columns of 63 values each.
+BLOCK_CELLS = 64 * 64
+
 
 def pair_list(spark: SparkSession, columns: Sequence[str], ordered: bool = False, diagonal: bool = False) -> DataFrame:
     """The column pairs, with the positions of each column in ``columns``."""
@@ -30,21 +34,54 @@ def pair_list(spark: SparkSession, columns: Sequence[str], ordered: bool = False
 def pair_counts(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """(column_a, column_b, value_a, value_b, count) for each unordered pair, a before b.
 
-    Rows with a null in either column are left out of that pair.
+    Rows with a null in either column are left out of that pair. A pair with too many values for
+    a block of ``BLOCK_CELLS`` is counted per batch of rows instead, and Spark adds up the rest.
     """
     if pairs is None:
         pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    schema = "column_a string, column_b string, value_a string, value_b string, count long"
     if not pairs:
-        spark = df.sparkSession
-        return spark.createDataFrame([], "column_a string, column_b string, value_a string, value_b string, "
-                                         "count long")
-    text = {c: as_text(df, c) for c in {x for p in pairs for x in p}}
-    items = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                               text[a].alias("value_a"), text[b].alias("value_b")) for a, b in pairs])
-    return (df.select(F.inline(items))
-            .where(F.col("value_a").isNotNull() & F.col("value_b").isNotNull())
+        return df.sparkSession.createDataFrame([], schema)
+    names = list(dict.fromkeys(c for p in pairs for c in p))
+    places = [(names.index(a), names.index(b)) for a, b in pairs]
+    largest = BLOCK_CELLS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def cells(a: int, b: int, value_a: pa.Array, value_b: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+            of = [pa.array([names[c]] * len(n), pa.string()) for c in (a, b)]
+            return pa.RecordBatch.from_arrays([*of, value_a.cast(pa.string()), value_b.cast(pa.string()), pa.array(n, pa.int64())],
+                                              names=["column_a", "column_b", "value_a", "value_b", "count"])
+
+        numbers: list[dict] = [{None: 0} for _ in names]
+        blocks = {pair: np.zeros((1, 1), np.int64) for pair in places}
+        for batch in batches:
+            codes = []
+            for column, known in zip(batch.columns, numbers):
+                coded = column.dictionary_encode(null_encoding="encode")
+                number = np.array([known.setdefault(v, len(known)) for v in coded.dictionary.to_pylist()], np.int64)
+                codes.append(number[coded.indices.to_numpy()])
+            for (a, b), block in blocks.items():
+                shape = len(numbers[a]), len(numbers[b])
+                both = codes[a] * shape[1] + codes[b]
+                if shape[0] * shape[1] <= largest:
+                    grown = np.bincount(both, minlength=shape[0] * shape[1]).reshape(shape)
+                    grown[:block.shape[0], :block.shape[1]] += block
+                    blocks[a, b] = grown
+                else:
+                    _, row, n = np.unique(both, return_index=True, return_counts=True)
+                    known = (codes[a][row] > 0) & (codes[b][row] > 0)
+                    row = pa.array(row[known])
+                    yield cells(a, b, batch.column(a).take(row), batch.column(b).take(row), n[known])
+        values = [pa.array(list(known), pa.string()) for known in numbers]
+        for (a, b), block in blocks.items():
+            i, j = np.nonzero(block[1:, 1:])
+            if len(i):
+                yield cells(a, b, values[a].take(pa.array(i + 1)), values[b].take(pa.array(j + 1)), block[i + 1, j + 1])
+
+    return (df.select(*[as_text(df, c).alias(f"c{i}") for i, c in enumerate(names)])
+            .mapInArrow(count, schema)
             .groupBy("column_a", "column_b", "value_a", "value_b")
-            .agg(F.count(F.lit(1)).alias("count")))
+            .agg(F.sum("count").alias("count")))
 
 
 def cramers_v(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ are counted in parallel.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -149,26 +149,51 @@ def numeric_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.unpivot([], [quoted(n) for n in columns], "column_name", "v").where(F.col("v").isNotNull())
 
 
-def exact_medians(cells: DataFrame, bins: int = 1024) -> DataFrame:
+def around_median() -> Column:
+    """Two values of ``v`` between which its median lies: 0.2 % of the rows apart, by a sketch that errs by 0.01 %."""
+    return F.percentile_approx("v", [0.499, 0.501], 10000).alias("around")
+
+
+def exact_medians(cells: DataFrame, around: Mapping[str, Sequence[float]] | None = None, bins: int = 1024) -> DataFrame:
     """Exact median of each column of ``(column_name, v)``: the middle value, or the mean of the two.
 
-    A column's values are never gathered in one place. The distinct values with
-    their counts are cached; each round counts them in ``bins`` equal-width bins of
-    the interval still holding the wanted rank and keeps only that bin, so a round
-    moves at most ``bins`` rows per wanted rank to the driver. Once the bin holds
-    at most ``bins`` distinct values they are fetched and the rank is read off.
+    A column's values are never gathered in one place. ``around`` brackets each median (by default
+    with a sketch, see ``around_median``); one pass counts the rows below the bracket and the distinct
+    values inside it, which are cached. Where those are many, each round counts them in ``bins``
+    equal-width bins of the interval still holding the wanted rank and keeps only that bin, so a
+    round moves at most ``bins`` rows per wanted rank to the driver. Once the bin holds at most
+    ``bins`` distinct values they are fetched and the rank is read off. A column whose median lies
+    outside its bracket is counted again without one.
     """
     spark = cells.sparkSession
-    distinct = cells.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")).cache()
-    finite = F.abs("v") < math.inf
-    stats = distinct.groupBy("column_name").agg(
-        F.sum("c").alias("n"), F.sum(F.when(F.col("v") == -math.inf, F.col("c")).otherwise(0)).alias("below"),
-        F.sum(F.when(finite, F.col("c")).otherwise(0)).alias("inside"), F.min(F.when(finite, F.col("v"))).alias("lo"),
-        F.max(F.when(finite, F.col("v"))).alias("hi"), F.count_if(finite).alias("d")).collect()
+    if around is None:
+        around = {r["column_name"]: r["around"] for r in cells.groupBy("column_name").agg(around_median()).collect()}
+    bounds = spark.createDataFrame([(c, float(lo), float(hi)) for c, (lo, hi) in around.items()],
+                                   "column_name string, lo double, hi double")
+    # Rows on either side of the bracket are only counted, under a null value.
+    side = F.when(F.col("v") < F.col("lo"), -1).when(F.col("v") > F.col("hi"), 1).otherwise(0)
+    held = F.when(side == 0, F.col("v"))
+    counted = cells.join(F.broadcast(bounds), "column_name").groupBy("column_name", side.alias("side"), held.alias("v")) \
+        .agg(F.count(F.lit(1)).alias("c")).cache()
+    distinct = counted.where("side = 0").drop("side")
+    finite = (F.col("side") == 0) & (F.abs("v") < math.inf)
+
+    def rows(where: Column) -> Column:
+        return F.sum(F.when(where, F.col("c")).otherwise(0))
+
+    stats = counted.groupBy("column_name").agg(
+        F.sum("c").alias("n"), rows(F.col("side") < 0).alias("under"), rows(F.col("side") > 0).alias("over"),
+        rows((F.col("side") < 0) | (F.col("v") == -math.inf)).alias("below"), rows(finite).alias("inside"),
+        F.min(F.when(finite, F.col("v"))).alias("lo"), F.max(F.when(finite, F.col("v"))).alias("hi"),
+        F.count_if(finite).alias("d")).collect()
+    missed = {r["column_name"]: (-math.inf, math.inf) for r in stats
+              if (r["n"] + 1) // 2 <= r["under"] or r["n"] // 2 + 1 > r["n"] - r["over"]}
     # One search per wanted rank: (column, rank) -> [lo, hi, rank within the interval, distinct values inside]
     searches: dict[tuple[str, int], list] = {}
     found: dict[tuple[str, int], float] = {}
     for r in stats:
+        if r["column_name"] in missed:
+            continue
         n = int(r["n"])
         for k in {(n + 1) // 2, n // 2 + 1}:
             if r["below"] < k <= r["below"] + r["inside"]:
@@ -216,31 +241,35 @@ def exact_medians(cells: DataFrame, bins: int = 1024) -> DataFrame:
                     searches[key] = [row["bmin"], row["bmax"], rank, row["d"]]
                     break
                 rank -= row["c"]
-    distinct.unpersist()
+    counted.unpersist()
     by_col: dict[str, list[float]] = {}
     for (c, _k), v in sorted(found.items()):
         by_col.setdefault(c, []).append(v)
     medians = [(c, sum(vs) / len(vs)) for c, vs in by_col.items()]
-    return spark.createDataFrame(medians, "column_name string, median double")
+    exact = spark.createDataFrame(medians, "column_name string, median double")
+    return exact.unionByName(exact_medians(cells.where(F.col("column_name").isin(*missed)), missed, bins)) if missed else exact
 
 
 def numeric_stats(df: DataFrame, columns: Sequence[str], exact_median: bool = True) -> DataFrame:
     """n_non_null, min, max, mean, population std and median of each column.
 
-    The median is exact by default (see ``exact_medians``); ``exact_median=False``
-    uses ``percentile_approx`` instead, one pass and bounded memory.
+    The median is exact by default: one scan for the other figures and a bracket around the
+    median, one for the median itself (see ``exact_medians``). ``exact_median=False`` takes it
+    from the sketch in the first scan.
     """
+    schema = "column_name string, n_non_null long, min double, max double, mean double, std double, median double"
     if not columns:
-        return df.sparkSession.createDataFrame([], "column_name string, n_non_null long, min double, max double, "
-                                                   "mean double, std double, median double")
+        return df.sparkSession.createDataFrame([], schema)
     cells = numeric_cells(df, columns)
-    agg = cells.groupBy("column_name").agg(
+    middle = around_median() if exact_median else F.percentile_approx("v", 0.5, 10000).alias("median")
+    stats = cells.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_non_null"), F.min("v").alias("min"), F.max("v").alias("max"),
-        F.avg("v").alias("mean"), F.stddev_pop("v").alias("std"),
-        *([] if exact_median else [F.percentile_approx("v", 0.5, 10000).alias("median")]))
-    if exact_median:
-        agg = agg.join(exact_medians(cells), "column_name", "left")
-    return agg.select("column_name", "n_non_null", "min", "max", "mean", "std", "median")
+        F.avg("v").alias("mean"), F.stddev_pop("v").alias("std"), middle)
+    if not exact_median:
+        return stats
+    found = stats.collect()  # one row per column
+    medians = exact_medians(cells, {r["column_name"]: r["around"] for r in found})
+    return df.sparkSession.createDataFrame([tuple(r)[:-1] for r in found], schema.rsplit(",", 1)[0]).join(medians, "column_name")
 
 
 def _edge(i: Column) -> Column:

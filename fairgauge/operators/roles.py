@@ -57,9 +57,8 @@ def validate_binary(df: DataFrame, keys: Sequence[str] = (), columns: Sequence[s
     """Per key and checked column: how many values are not 0 or 1, and the smallest of them.
 
     Nulls and NaN are ignored. ``smallest_invalid`` holds at most ``show`` distinct
-    offending values in ascending order. The distinct values are limited per group
-    before they are shuffled to their group, so a column of probabilities costs
-    one partial aggregate, not a collect.
+    offending values in ascending order. One scan counts the distinct offending values, with
+    all other rows as one; totals and smallest values both come from these counts.
     """
     keys = list(keys)
     long_form = df.select(
@@ -68,13 +67,12 @@ def validate_binary(df: DataFrame, keys: Sequence[str] = (), columns: Sequence[s
             F.struct(F.lit(c).alias("column_name"), nan_to_null(quoted(c).try_cast("double")).alias("v"))
             for c in columns
         ])).alias("cell"),
-    ).select(*keys, "cell.column_name", "cell.v")
-    bad = ~F.col("v").isin(0.0, 1.0)
-    totals = long_form.groupBy(*keys, "column_name").agg(F.count_if(F.col("v").isNotNull() & bad).alias("n_invalid"))
-    distinct_bad = long_form.where(F.col("v").isNotNull() & bad).select(*keys, "column_name", "v").distinct()
-    w = Window.partitionBy(*keys, "column_name").orderBy("v")
+    ).select(*keys, "cell.column_name", F.when(~F.col("cell.v").isin(0.0, 1.0), F.col("cell.v")).alias("v"))
+    counted = long_form.groupBy(*keys, "column_name", "v").agg(F.count(F.lit(1)).alias("rows"))
+    totals = counted.groupBy(*keys, "column_name").agg(F.sum(F.when(F.col("v").isNull(), 0).otherwise(F.col("rows"))).alias("n_invalid"))
+    w = Window.partitionBy(*keys, "column_name").orderBy(F.col("v").asc_nulls_last())
     smallest = (
-        distinct_bad.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= show)
+        counted.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= show)
         .groupBy(*keys, "column_name")
         .agg(F.sort_array(F.collect_list("v")).alias("smallest_invalid"))
     )
