@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairgauge.functions.rates import DISPARITY_METRICS, RATE_NAMES
+from fairgauge.operators import reports
 from fairgauge.operators.counts import (
     ORDER, binary_cells, finish_counts, multiclass_cells, multiclass_counts,
 )
 from fairgauge.operators.disparity import add_disparities
 from fairgauge.operators.metrics import add_rates
 from fairgauge.operators.reference import METHODS, unknown_choices
-from fairgauge.operators.roles import LABEL, SCORE, bind_roles, detect_task
+from fairgauge.operators.roles import LABEL, SCORE, bind_roles, detect_task, validate_binary
 from fairgauge.operators.verdicts import (
     DEFAULT_MIN_GROUP_SIZE, DEFAULT_TOLERANCE, PARITY_ORDER, add_parities, check_tolerance,
     fairness_by_attribute, fairness_summary,
@@ -43,6 +44,8 @@ class AuditResult:
         self.keys = keys
         self.metadata = metadata or {}
         self.multiclass = multiclass
+        # Binary audits: keys left out because a score or label is not 0 or 1, with the smallest such values.
+        self.rejected: DataFrame | None = None
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -58,6 +61,17 @@ class AuditResult:
     fairness_overall = property(lambda self: self._get("fairness_overall") if self.multiclass else None)
     # Counts and rates side by side, before any reference is chosen.
     group_table = property(lambda self: self._get("group_table"))
+    # Rows per value of each attribute, and per value and predicted or true outcome.
+    attribute_values = property(lambda self: self._get("attribute_values"))
+    outcome_distribution = property(lambda self: self._get("outcome_distribution"))
+
+    def metric_chart(self, metric: str = "fpr", attribute: str | None = None) -> DataFrame:
+        """The table behind a chart of one rate: a row per group with its scaled size and label."""
+        return reports.metric_chart_table(self.group_metrics_for_plotting, self.keys, metric, attribute)
+
+    def disparity_chart(self, metric: str = "fpr", attribute: str | None = None) -> DataFrame:
+        """The table behind a chart of one disparity: a row per group with its order, area and reference flag."""
+        return reports.disparity_chart_table(self.bias_metrics, self.keys, metric, attribute)
 
     def tables(self) -> dict[str, DataFrame]:
         names = ["group_counts", "group_metrics", "group_metrics_for_plotting", "bias_metrics",
@@ -98,6 +112,7 @@ def judge(counts: DataFrame, keys: Sequence[str], ref_method: str = "majority",
     metric's lowest value. ``performance_metric`` is recorded only.
     """
     keys = list(keys)
+    outer = [k for k in keys if k != "class"]
     group_keys = [*keys, "attribute_name", "attribute_value"]
     counts = counts.withColumn("score_threshold", F.lit("binary 0/1"))
     made: dict[str, DataFrame] = {}
@@ -129,12 +144,19 @@ def judge(counts: DataFrame, keys: Sequence[str], ref_method: str = "majority",
             return metrics().select(*group_keys, *RATE_NAMES, "group_size", ORDER)
         if name == "bias_metrics":
             return bias().select(*_bias_columns(keys, bias()), ORDER)
+        if name == "attribute_values":
+            return counts.groupBy(*outer, "attribute_name", "attribute_value").agg(F.max("rows").alias("rows"))
+        if name == "outcome_distribution":
+            negative = "" if "class" in keys else ", 'predicted', '0', pn, 'actual', '0', group_label_neg"
+            positive = "class" if "class" in keys else "'1'"
+            return counts.select(*outer, "attribute_name", "attribute_value", F.expr(
+                f"stack({2 if 'class' in keys else 4}, 'predicted', {positive}, pp, 'actual', {positive}, group_label_pos{negative})"
+                " AS (kind, outcome_value, rows)")).where("rows > 0")
         if name == "fairness_by_attribute":
             return fairness_by_attribute(bias(), keys)
         if name == "fairness_summary":
             return fairness_summary(result.fairness_by_attribute, keys)
         if name == "fairness_overall":
-            outer = [k for k in keys if k != "class"]
             return result.fairness_summary.groupBy(*outer, "attribute_name").agg(
                 F.when(F.bool_or(F.col("fairness_conclusion") == "Unfair"), "Unfair").otherwise("Fair")
                 .alias("fairness_conclusion"),
@@ -158,7 +180,7 @@ def audit_binary(bound: DataFrame, protected: Sequence[str], keys: Sequence[str]
                  fairness_threshold: float = DEFAULT_TOLERANCE, performance_metric: str = "fpr",
                  min_group_size: int = DEFAULT_MIN_GROUP_SIZE, check_references: bool = True,
                  **options) -> AuditResult:
-    """Binary audit of a bound input; keys whose scores or labels are not all 0/1 are left out.
+    """Binary audit of a bound input; keys whose scores or labels are not all 0/1 are left out and listed in ``rejected``.
 
     With a custom reference, a chosen value that names no group raises ValueError
     (one small action on the group counts, which are cached for the later tables).
@@ -172,6 +194,7 @@ def audit_binary(bound: DataFrame, protected: Sequence[str], keys: Sequence[str]
         if bad:
             raise ValueError(f"reference values not found among the groups: {[r.asDict() for r in bad]}")
     result = judge(counts, keys, ref_method, ref_groups, tolerance, performance_metric, min_group_size, **options)
+    result.rejected = validate_binary(bound, keys).where("NOT valid").drop("valid")
     result.metadata = {
         "task": "binary", "attributes": list(protected), "fairness_threshold": tolerance,
         "min_group_size": min_group_size, "ref_method": ref_method, "performance_metric": performance_metric,

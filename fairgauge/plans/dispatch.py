@@ -8,67 +8,52 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairgauge.operators import reports
-from fairgauge.operators.roles import bind_roles, class_values, detect_task
-from fairgauge.operators.verdicts import DEFAULT_MIN_GROUP_SIZE, DEFAULT_TOLERANCE
+from fairgauge.operators.reference import METHODS
+from fairgauge.operators.roles import LABEL, SCORE, detect_task
+from fairgauge.operators.verdicts import DEFAULT_MIN_GROUP_SIZE, DEFAULT_TOLERANCE, check_tolerance
 from fairgauge.plans import cases, classes
-from fairgauge.plans.audit import AuditResult, audit_binary, audit_multiclass
+from fairgauge.plans.report import KEYS, ModelReport
+from fairgauge.plans.requests import class_margins
 from fairgauge.sources.tables import read_table
 
 
 @dataclass
 class ModelAudits:
-    """Per-model task metadata and the audits of the binary and the multiclass models."""
+    """``tasks``: one row per model with its task and parameters; ``report``: the audits and chart tables."""
 
     tasks: DataFrame
-    binary: AuditResult
-    multiclass: AuditResult
-    outcome_distribution: DataFrame
-    fpr_disparity_chart: DataFrame
+    report: ModelReport
 
 
-def audit_models(df: DataFrame, protected: Sequence[str], model_col: str = "model_id", score: str = "score",
-                 label: str = "label_value", common_type: str | None = None, max_classes: int = 100,
+def audit_models(df: DataFrame, protected: Sequence[str], score: str = SCORE, label: str = LABEL, max_classes: int = 100,
                  fairness_threshold: float = DEFAULT_TOLERANCE, min_group_size: int = DEFAULT_MIN_GROUP_SIZE,
                  ref_method: str = "majority", performance_metric: str = "fpr") -> ModelAudits:
-    """Detect each model's task, then run each model through the matching audit.
+    """Detect the task of each ``model_id`` and run the model through the matching audit.
 
-    The task table (one row per model) selects the rows of each audit with a
-    semi-join, so no model list passes through the driver.
+    One pass over the predictions stores their class margins; tasks, audits and charts all come
+    from these, so no row is joined with its model. A model of more than ``max_classes`` classes
+    is listed with status ``too_many_classes`` and not audited.
     """
-    keys = [model_col]
-    tasks = detect_task(df, keys, score, label, common_type, max_classes).cache()
-    binary_models = tasks.where((F.col("task") == "binary") & (F.col("status") == "ok")).select(model_col)
-    multi_models = tasks.where((F.col("task") == "multiclass") & (F.col("status") == "ok")).select(model_col)
-    bound = bind_roles(df, protected, score, label, keep=keys).join(binary_models, keys, "left_semi")
-    binary = audit_binary(bound, protected, keys, ref_method=ref_method, fairness_threshold=fairness_threshold,
-                          performance_metric=performance_metric, min_group_size=min_group_size)
-    if common_type is None:
-        from fairgauge.operators.roles import is_numeric
-        common_type = "double" if is_numeric(df, score) and is_numeric(df, label) else "string"
-    text = class_values(df.select(*keys, *protected, score, label), score, label, common_type) \
-        .withColumnsRenamed({score: "score", label: "label_value"}) \
-        .join(multi_models, keys, "left_semi")
-    multiclass = audit_multiclass(text, protected, keys, ref_method=ref_method,
-                                  fairness_threshold=fairness_threshold, performance_metric=performance_metric,
-                                  min_group_size=min_group_size)
+    if ref_method not in METHODS:
+        raise ValueError(f"unknown reference method {ref_method!r}; expected one of {METHODS}")
+    tolerance = check_tolerance(fairness_threshold)
+    margins = class_margins(df, list(protected), score, label)
+    seen = margins.select(*KEYS, F.col("cls").alias(SCORE), F.col("cls").alias(LABEL))
+    tasks = detect_task(seen, KEYS, common_type="string", max_classes=max_classes)
     meta = tasks.select(
-        *keys, "task", "classes", "n_classes", "status",
+        *KEYS, "task", "classes", "n_classes", "status",
         F.array(*[F.lit(p) for p in protected]).alias("attributes"),
-        F.lit(ref_method).alias("ref_method"), F.lit(float(fairness_threshold)).alias("fairness_threshold"),
+        F.lit(ref_method).alias("ref_method"), F.lit(float(tolerance)).alias("fairness_threshold"),
         F.lit(int(min_group_size)).cast("long").alias("min_group_size"),
         F.lit(performance_metric).alias("performance_metric"),
     )
-    return ModelAudits(
-        tasks=meta, binary=binary, multiclass=multiclass,
-        outcome_distribution=reports.outcome_distribution(bound, protected, keys),
-        fpr_disparity_chart=reports.disparity_chart_table(binary.bias_metrics, keys, "fpr"),
-    )
+    sound = margins.join(tasks.where("status = 'ok'").select(*KEYS), KEYS, "left_semi")
+    return ModelAudits(meta, ModelReport(sound, ref_method=ref_method, fairness_threshold=tolerance,
+                                         min_group_size=min_group_size, performance_metric=performance_metric))
 
 
 def audit_auto_task(spark: SparkSession, folder: str) -> DataFrame:
     """Task and audit metadata of every model in the binary and the multiclass tables."""
-    binary_side = audit_models(read_table(spark, folder, "scored_cases"), cases.ATTRIBUTES, common_type="double")
-    multi_side = audit_models(read_table(spark, folder, "class_predictions"), classes.ATTRIBUTES,
-                              common_type="string")
+    binary_side = audit_models(read_table(spark, folder, "scored_cases"), cases.ATTRIBUTES)
+    multi_side = audit_models(read_table(spark, folder, "class_predictions"), classes.ATTRIBUTES)
     return binary_side.tasks.unionByName(multi_side.tasks)

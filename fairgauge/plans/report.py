@@ -23,11 +23,12 @@ class ModelReport:
 
     ``margins`` counts, per model, attribute value and class, how often the class was predicted,
     true and both. Binary models have two classes at most, all numerically 0 or 1; the others are
-    audited class by class, however many there are.
+    audited class by class, however many there are. ``options`` go to ``judge``.
     """
 
-    def __init__(self, margins: DataFrame):
+    def __init__(self, margins: DataFrame, **options):
         self.margins = margins
+        self.options = options
         self.tasks = margin_tasks(margins, KEYS)
 
     def _of(self, binary: bool) -> DataFrame:
@@ -35,11 +36,11 @@ class ModelReport:
 
     @cached_property
     def binary(self) -> AuditResult:
-        return judge(binary_counts(self._of(True), KEYS), KEYS)
+        return judge(binary_counts(self._of(True), KEYS), KEYS, **self.options)
 
     @cached_property
     def multiclass(self) -> AuditResult:
-        return judge(multiclass_counts(self._of(False), KEYS), [*KEYS, "class"])
+        return judge(multiclass_counts(self._of(False), KEYS), [*KEYS, "class"], **self.options)
 
     @property
     def fpr_chart(self) -> DataFrame:
