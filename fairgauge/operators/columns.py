@@ -62,20 +62,40 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return text_cells(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def column_counts(vc: DataFrame, info: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per column: rows, missing, missing_pct (2 decimals, half-even), n_unique, kind and flags.
-
-    Columns of an empty table appear with zero counts. ``keys`` name the dataset of every row
-    where several are profiled at once; so they do in the functions below.
-    """
-    per = vc.groupBy(*keys, "column_name").agg(
+def column_totals(vc: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per column of a value-count table: rows, missing, n_unique and the sums behind its evenness."""
+    return vc.groupBy(*keys, "column_name").agg(
         F.sum("count").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("count"))), F.lit(0)).alias("missing"),
         F.count("value").alias("n_unique"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("_non_null"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("count") * F.log(F.col("count")))).alias("_clnc"),
     )
-    out = info.join(per, [*keys, "column_name"], "left").na.fill(0, ["rows", "missing", "n_unique"])
+
+
+def totals_and_commonest(vc: DataFrame, limit: int = MAX_CATEGORIES) -> DataFrame:
+    """One small table of both: a row of totals per column (null ``value``) and its ``limit`` commonest values.
+
+    These are all values of a categorical-like column. Both parts read the same shuffled counts.
+    """
+    # Null values rank last rather than being filtered out, so that both parts share one shuffle.
+    order = Window.partitionBy("column_name").orderBy(F.col("value").isNull(), F.col("count").desc(), F.col("value"))
+    common = vc.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= limit).drop("_rank")
+    return column_totals(vc).unionByName(common.where(F.col("value").isNotNull()), allowMissingColumns=True)
+
+
+def column_counts(vc: DataFrame, info: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``described`` columns straight from a value-count table."""
+    return described(column_totals(vc, keys), info, keys)
+
+
+def described(totals: DataFrame, info: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per column: rows, missing, missing_pct (2 decimals, half-even), n_unique, kind and flags.
+
+    Columns of an empty table appear with zero counts. ``keys`` name the dataset of every row
+    where several are profiled at once; so they do in the functions below.
+    """
+    out = info.join(totals, [*keys, "column_name"], "left").na.fill(0, ["rows", "missing", "n_unique"])
     pct = F.when(F.col("rows") > 0, F.bround(F.col("missing") * 100.0 / F.col("rows"), 2)).otherwise(F.lit(0.0))
     kind = (F.when(F.col("n_unique") <= 2, "binary")
             .when(F.col("is_numeric") & (F.col("n_unique") > 10), "numeric")

@@ -1,7 +1,7 @@
 """The pre-audit data profile of a table.
 
-``profile`` shares one value-count table between every per-column output and one
-pair-count table between Cramér's V and the crosstabs. The only data brought to
+``profile`` shares one small table of totals and commonest values between the
+per-column outputs and one pair-count table between Cramér's V and the crosstabs. The only data brought to
 the driver is one row per column, to decide which columns are numeric or
 categorical-like before the pair plan is built.
 """
@@ -48,11 +48,16 @@ class ProfileResult:
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """The cached value-count table and the per-column counts built from it."""
+    """The commonest values of every column with their counts, and the per-column counts.
+
+    Values are counted in one scan. What is cached of them are the totals and the commonest values
+    of each column, all of them where it is categorical-like, so an identifier column costs no memory.
+    """
     names = list(columns) if columns is not None else df.columns
-    vc = C.value_counts(df, names).cache()
-    counts = C.column_counts(vc, C.column_info(df.sparkSession, df, names)).cache()
-    return vc, counts
+    both = C.totals_and_commonest(C.value_counts(df, names)).cache()
+    common = both.where(F.col("value").isNotNull()).select("column_name", "value", "count")
+    totals = both.where(F.col("value").isNull()).drop("value", "count")
+    return common, C.described(totals, C.column_info(df.sparkSession, df, names)).cache()
 
 
 def eligible(counts: DataFrame) -> dict[str, list[str]]:
@@ -79,7 +84,7 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, min_group_size:
 
     def build(name: str) -> DataFrame:
         if name == "value_counts":
-            return vc
+            return C.value_counts(df, columns)
         if name == "columns":
             return counts
         if name == "summary":

@@ -43,3 +43,17 @@ def test_offending_values_are_counted_and_the_smallest_named(spark):
     fine = (0, [], True)
     assert got == {(1, "score"): fine, (1, "label_value"): fine, (2, "score"): fine, (2, "label_value"): fine,
                    (3, "score"): (29, [0.5, *[i / 2 for i in range(3, 12)]], False), (3, "label_value"): fine}
+
+
+def test_profile_keeps_few_values_of_an_identifier_and_scans_once(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(5000).selectExpr("concat('r', id) AS ident", "IF(id % 9 = 0, NULL, id % 40) AS k").write.parquet(path)
+    both = columns.totals_and_commonest(columns.value_counts(spark.read.parquet(path)))
+    rows = both.collect()
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan.split("== Initial Plan ==")[0]
+    kept = Counter(r.column_name for r in rows if r.value is not None)
+    assert kept == {"ident": 50, "k": 40}
+    totals = {r.column_name: (r.rows, r.missing, r.n_unique) for r in rows if r.value is None}
+    assert totals == {"ident": (5000, 0, 5000), "k": (5000, 556, 40)}
+    assert sum(r["count"] for r in rows if r.column_name == "k" and r.value is not None) == 5000 - 556
