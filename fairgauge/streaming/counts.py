@@ -23,9 +23,16 @@ GROUP = ["model_id", "attribute_name", "attribute_value"]
 DAY_GROUP = ["day", *GROUP]
 
 
-def arriving(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Scored cases as a stream of the Parquet files landing in ``source``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def arriving(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """Scored cases as a stream of the Parquet files landing in ``source``.
+
+    A batch takes ``files_per_batch`` files, or with None all that have landed: for loads
+    that Spark writes as many files at once, whose rows are in no order among these files.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def confusion_counts_stream(stream: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -42,9 +49,10 @@ def confusion_counts_stream(stream: DataFrame, attributes: Sequence[str]) -> Dat
 
 
 def start_confusion_counts(spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
-                           attributes: Sequence[str], available_now: bool = True) -> StreamingQuery:
+                           attributes: Sequence[str], available_now: bool = True,
+                           files_per_batch: int | None = 1) -> StreamingQuery:
     """Start the counts stream; changed groups are upserted into ``table`` each batch."""
-    counts = confusion_counts_stream(arriving(spark, source, schema), attributes)
+    counts = confusion_counts_stream(arriving(spark, source, schema, files_per_batch), attributes)
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(table)) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -80,12 +88,12 @@ def daily_fpr_stream(stream: DataFrame, attributes: Sequence[str], days: int = 3
 
 def start_daily_fpr(spark: SparkSession, source: str, schema: StructType, table: str, late_table: str,
                     checkpoint: str, attributes: Sequence[str], days: int = 30,
-                    available_now: bool = True) -> list[StreamingQuery]:
+                    available_now: bool = True, files_per_batch: int | None = 1) -> list[StreamingQuery]:
     """Start the daily stream and the side stream that writes too-late rows to ``late_table``."""
-    stream = arriving(spark, source, schema)
+    stream = arriving(spark, source, schema, files_per_batch)
     daily = daily_fpr_stream(stream, attributes, days).writeStream.outputMode("update") \
         .foreachBatch(batch_writer(table)).option("checkpointLocation", f"{checkpoint}/daily")
-    late = too_late(arriving(spark, source, schema), days).writeStream.format("parquet") \
+    late = too_late(arriving(spark, source, schema, files_per_batch), days).writeStream.format("parquet") \
         .option("path", late_table).option("checkpointLocation", f"{checkpoint}/late")
     queries = []
     for w in (daily, late):

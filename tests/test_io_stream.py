@@ -102,3 +102,15 @@ def test_stream_survives_restart(spark):
     assert got[(1, "race", "a")] == (3, 0, 3, 0, 6)
     assert got[(2, "race", "a")] == (0, 0, 0, 3, 6)
     assert got[(1, "sex", "x")] == (3, 3, 0, 0, 6)
+
+
+def test_a_batch_takes_all_files_that_landed(spark):
+    from fairgauge.streaming import counts as S
+    base = tempfile.mkdtemp(prefix="stream-")
+    df = spark.createDataFrame([(1, "a", 1.0, 1), (1, "a", 0.0, 1)] * 4, "model_id long, race string, score double, label_value long")
+    for _ in range(2):
+        df.repartition(4).write.mode("append").parquet(f"{base}/source")
+        S.start_confusion_counts(spark, f"{base}/source", df.schema, f"{base}/counts", f"{base}/ckpt", ["race"],
+                                 files_per_batch=None).awaitTermination()
+    assert len(os.listdir(f"{base}/counts")) == 2
+    assert [(r.tp, r.fn, r.total_rows) for r in S.read_confusion_counts(spark, f"{base}/counts").collect()] == [(8, 8, 16)]
