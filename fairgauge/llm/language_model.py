@@ -11,6 +11,10 @@ hold the last word, so the words to predict are dealt by it: each shard trains t
 its own last words by gradient updates and scores every text's share of them. The number of
 shards follows the number of words, so the weights grow with the corpus while a task holds a
 fixed number. A last word too common for one shard is spread over several by the text it stands in.
+
+The more shards there are, the more of them hold words of one text. So texts travel in blocks, in
+which a short number stands for each, and come back in them: whatever the number of shards, a word
+takes some ten bytes on its way to them and six at most on its way back.
 """
 
 from __future__ import annotations
@@ -20,7 +24,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +35,7 @@ from fairgauge.llm.common import saved, text_or_empty
 CLASSES = 16
 CELL_BITS = 19  # cells of each feature in a shard; three cells and a class share 64 bits
 SHARD_WORDS = 1 << 20
+BLOCK_TEXTS = 1 << 15  # at most, so that 16 bits number them
 END = 0  # stands for the end of a text, which counts as a word
 BATCH = 1 << 14
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -110,6 +117,11 @@ def gradient_step(weights: np.ndarray, squares: np.ndarray, prior: np.ndarray, c
         weights[cell] += slope * (rate / np.sqrt(squares[cell] + 1))[:, None]
 
 
+def flat(column: pa.ChunkedArray) -> np.ndarray:
+    """The values of all lists of a column."""
+    return np.concatenate([chunk.flatten().to_numpy() for chunk in column.chunks])
+
+
 def text_words(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, list[bytes]]]:
     """Each text's own hash and its words."""
     for text in batch.column(column).to_pylist():
@@ -157,18 +169,27 @@ def fit_word_model(counts: DataFrame, total: int, frequent_words: int) -> WordMo
                      np.log((held + 0.5) / (total + 0.5 * CLASSES)).astype(np.float32))
 
 
-EVENTS = "shard long, texts array<long>, times array<int>, lengths array<int>, events array<long>"
+EVENTS = "shard long, block long, keys array<long>, size long, texts array<short>, times array<int>, lengths array<int>, " \
+         "events array<long>"
+CHANCES = "block long, keys array<long>, missing long, texts array<short>, chances array<float>"
+
+
+def lists(starts: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """``values`` cut into lists that begin at ``starts``."""
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
 
 
 def dealt_words(model: WordModel, shards: int, share: float) -> Callable:
     """A function that deals the words of (text, held out) rows to ``shards`` by the word before.
 
-    Equal texts that a task meets together are dealt once; ``times`` says how many of them
-    may be learned from. ``share`` is how many shards each count of a frequent word fills.
+    Texts travel in blocks, one row per shard; ``texts`` holds their numbers in the block. Its first
+    row also has the ``keys`` of all its texts and its ``size`` in words. Equal texts of a block are dealt
+    once; ``times`` says how many of them may be learned from. ``share`` is how many shards each
+    count of a frequent word fills.
     """
     spread = np.append(np.ceil(model.counts * share), 1).astype(np.uint64)  # the last is for all rare words
 
-    def deal(held: dict[int, list]) -> pa.RecordBatch:
+    def deal(held: dict[int, list], number: int) -> pa.RecordBatch:
         keys = np.fromiter(held, np.uint64, len(held))
         times = np.array([t for t, _ in held.values()], np.int32)
         words = np.concatenate([w for _, w in held.values()])
@@ -184,15 +205,19 @@ def dealt_words(model: WordModel, shards: int, share: float) -> Callable:
         new_shard = np.append(True, shard[1:] != shard[:-1])
         runs = np.flatnonzero(new_shard | np.append(True, text[1:] != text[:-1]))
         rows = np.flatnonzero(new_shard)
-        by_text = pa.array(np.append(np.searchsorted(runs, rows), len(runs)).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(by_text, pa.array(v)) for v in (
-            keys[text[runs]].view(np.int64), times[text[runs]], np.diff(np.append(runs, len(text))).astype(np.int32))]
-        lists.append(pa.ListArray.from_arrays(pa.array(np.append(rows, len(text)).astype(np.int32)),
-                                              pa.array(events[order].view(np.int64))))
-        return pa.RecordBatch.from_arrays([pa.array(shard[rows]), *lists],
-                                          names=["shard", "texts", "times", "lengths", "events"])
+        by_text = np.searchsorted(runs, rows)
+        first = np.arange(len(rows)) == 0
+        # A task that runs again and meets its texts in another order makes other blocks.
+        block = np.uint64(xxhash.xxh3_64_intdigest(keys.tobytes(), number)).astype(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(shard[rows]), pa.array(np.full(len(rows), block)), lists(np.where(first, 0, len(keys)), keys.view(np.int64)),
+             pa.array(np.where(first, len(text), 0)), lists(by_text, text[runs].astype(np.int16)), lists(by_text, times[text[runs]]),
+             lists(by_text, np.diff(np.append(runs, len(text))).astype(np.int32)), lists(rows, events[order].view(np.int64))],
+            names=["shard", "block", "keys", "size", "texts", "times", "lengths", "events"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        number = task.partitionId() << 32 if task else 0
         held, size = {}, 0
         for batch in parts(batches):
             for (key, words), out in zip(text_words(batch, 0), batch.column(1).to_pylist()):
@@ -200,20 +225,22 @@ def dealt_words(model: WordModel, shards: int, share: float) -> Callable:
                     held[key] = [0, hashes(words)]
                     size += len(words) + 1
                 held[key][0] += not out
-                if size >= SHARD_WORDS:
-                    yield deal(held)
-                    held, size = {}, 0
+                if size >= SHARD_WORDS or len(held) == BLOCK_TEXTS:
+                    yield deal(held, number)
+                    held, size, number = {}, 0, number + 1
         if held:
-            yield deal(held)
+            yield deal(held, number)
 
     return run
 
 
 def shard_scores(prior: np.ndarray, passes: int, rate: float = 1.0) -> Callable:
-    """A function that trains one shard's weights and sums the log10 class probabilities of its words by text."""
+    """A function that trains one shard's weights and sums the log10 class probabilities of its words by text.
+
+    Each row of a block gives one row back; ``missing`` is the block's size less the words in its rows.
+    """
     def run(table: pa.Table) -> pa.Table:
-        texts, times, lengths, events = (np.concatenate([chunk.flatten().to_numpy() for chunk in table[c].chunks])
-                                         for c in ("texts", "times", "lengths", "events"))
+        texts, times, lengths, events = (flat(table[c]) for c in ("texts", "times", "lengths", "events"))
         text = np.repeat(np.arange(len(texts)), lengths)
         # The same word after the same context is one event that counts several times.
         packed, event = np.unique(events.view(np.uint64), return_inverse=True)
@@ -231,12 +258,23 @@ def shard_scores(prior: np.ndarray, passes: int, rate: float = 1.0) -> Callable:
             goal = wanted[start:start + BATCH]
             odds, total = class_odds(weights, prior, unpacked(packed[start:start + BATCH]))
             chance[start:start + BATCH] = np.log10(odds[np.arange(len(goal)), goal] / total)
-        chance = np.bincount(text, chance[event], len(texts))
-        return pa.table({"text_key": texts, "chance": chance, "words": lengths.astype(np.int64)})
+        chance = np.bincount(text, chance[event], len(texts)).astype(np.float32)
+        held = pc.list_value_length(table["texts"]).to_numpy()
+        words = pc.list_value_length(table["events"]).to_numpy()
+        return pa.table({"block": table["block"], "keys": table["keys"], "missing": table["size"].to_numpy() - words,
+                         "texts": table["texts"], "chances": lists(np.cumsum(held) - held, chance)})
 
     return run
 
 
+def block_scores(table: pa.Table) -> pa.Table:
+    """The summed chance of each text of a block, from what all shards say of it."""
+    if pc.sum(table["missing"]).as_py():
+        raise RuntimeError("the order of the texts changed while they were scored; store them first")
+    keys = flat(table["keys"])
+    return pa.table({"text_key": keys, "chance": np.bincount(flat(table["texts"]), flat(table["chances"]), len(keys))})
+
+
 def score_texts(docs: DataFrame, held_out: Column, frequent_words: int = 1 << 17, passes: int = 1,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``held_out``, word counts, a smoothed unigram ``base_score`` and the model's ``score``.
@@ -288,12 +326,12 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_words: int = 1 << 17
         F.sum(F.col("times") * F.log10(F.coalesce((1 - unseen) * F.col("n") / rest, F.lit(unseen)))).alias("more_score"))
     words = scored.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     deal = dealt_words(model, words // SHARD_WORDS + 1, words / SHARD_WORDS / max(1, totals["n"]))
-    # Equal texts that several tasks dealt have the same sums, so their mean per word is right for each.
+    # Equal texts of several blocks have the same sum.
     chances = texts.mapInArrow(deal, EVENTS).groupBy("shard") \
-        .applyInArrow(shard_scores(model.prior, passes), "text_key long, chance double, words long") \
-        .groupBy("text_key").agg((F.sum("chance") / F.sum("words")).alias("chance"))
+        .applyInArrow(shard_scores(model.prior, passes), CHANCES).groupBy("block") \
+        .applyInArrow(block_scores, "text_key long, chance double").groupBy("text_key").agg(F.max("chance").alias("chance"))
     base = F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * log_all
-    score = F.col("within") + F.coalesce("more_score", F.lit(0.0)) + F.col("chance") * F.col("n_tokens")
+    score = F.col("within") + F.coalesce("more_score", F.lit(0.0)) + F.col("chance")
     return scored.join(found, "row", "left").join(chances, "text_key", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(totals["n"]).cast("long").alias("train_tokens"),

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fairgauge.llm.language_model import CLASSES, END, WordModel, dealt_words, features, score_texts
+from fairgauge.llm.language_model import CLASSES, END, WordModel, block_scores, dealt_words, features, score_texts, shard_scores
 from tests.llm.rows import SCHEMA, odd_documents
 
 
@@ -87,3 +87,20 @@ def test_events_hold_every_word_once():
     a, b = np.array([7, 5, 7, END]), np.array([7] * 50 + [END])
     one, two = features(np.concatenate([a, b])), features(np.concatenate([b, a]))
     assert one[:4].tolist() == two[-4:].tolist()
+
+
+def test_many_shards_send_back_six_bytes_a_word_at_most():
+    rng = random.Random(7)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(50)) for _ in range(200)]
+    model = WordModel(np.array([END]), np.array([200]), np.array([0]), np.zeros(1), np.zeros(CLASSES))
+    batch = pa.RecordBatch.from_pylist([{"text": t, "held_out": False} for t in texts])
+    score = shard_scores(np.zeros(CLASSES, np.float32), 0)
+    for shards in (1, 300):
+        dealt = pa.Table.from_batches(dealt_words(model, shards, 1.0)(iter([batch])))
+        found = pa.concat_tables(score(dealt.slice(i, 1)) for i in range(len(dealt)))
+        assert len(found) == len(dealt) <= shards
+        assert found.select(["texts", "chances"]).nbytes <= 6 * 200 * 51 + 8 * (shards + len(found))
+        # Without training all classes are alike, so each of a text's 51 words has the same chance.
+        assert block_scores(found)["chance"].to_pylist() == pytest.approx([51 * math.log10(1 / CLASSES)] * 200)
+    with pytest.raises(RuntimeError, match="order of the texts"):
+        block_scores(found.slice(1))
