@@ -14,7 +14,7 @@ fixed number. A last word too common for one shard is spread over several by the
 
 The more shards there are, the more of them hold words of one text. So texts travel in blocks, in
 which a short number stands for each, and come back in them: whatever the number of shards, a word
-takes some ten bytes on its way to them and six at most on its way back.
+takes some ten bytes on its way to them and as many at most on its way back.
 """
 
 from __future__ import annotations
@@ -171,7 +171,7 @@ def fit_word_model(counts: DataFrame, total: int, frequent_words: int) -> WordMo
 
 EVENTS = "shard long, block long, keys array<long>, size long, texts array<short>, times array<int>, lengths array<int>, " \
          "events array<long>"
-CHANCES = "block long, keys array<long>, missing long, texts array<short>, chances array<float>"
+CHANCES = "block long, keys array<long>, missing long, texts array<short>, chances array<double>"
 
 
 def lists(starts: np.ndarray, values: np.ndarray) -> pa.ListArray:
@@ -258,7 +258,7 @@ def shard_scores(prior: np.ndarray, passes: int, rate: float = 1.0) -> Callable:
             goal = wanted[start:start + BATCH]
             odds, total = class_odds(weights, prior, unpacked(packed[start:start + BATCH]))
             chance[start:start + BATCH] = np.log10(odds[np.arange(len(goal)), goal] / total)
-        chance = np.bincount(text, chance[event], len(texts)).astype(np.float32)
+        chance = np.bincount(text, chance[event], len(texts))
         held = pc.list_value_length(table["texts"]).to_numpy()
         words = pc.list_value_length(table["events"]).to_numpy()
         return pa.table({"block": table["block"], "keys": table["keys"], "missing": table["size"].to_numpy() - words,
