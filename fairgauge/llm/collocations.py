@@ -1,13 +1,13 @@
-"""Mining phrases whose words belong together, with an FM-index per shard of text.
+"""Mining phrases whose words belong together, with FM-indexes of text dealt by word pairs.
 
-Texts are dealt into shards of bounded size, and each shard numbers its own words. A shard's
-index is the Burrows-Wheeler transform of its word numbers, sorted only as deep as the longest
-phrase. All phrases of m words are intervals of that order; the words that precede an
-interval extend its phrase to the left, and its parts extend it to the right, so each step
-counts all phrases that are one word longer. Spark sums the counts over shards.
+Texts are read in shards of bounded size. Every word that has a next one then goes, with the
+few words after it, to the bucket of these two words. So all occurrences of a phrase meet in one
+bucket, each word is sent once, and only phrases that are frequent in all texts leave a bucket.
 
-A phrase is frequent only if all of its word pairs are. So pairs are counted first, by their
-hashes, and every shard indexes only the runs of text whose pairs are frequent over all shards.
+A bucket's index is the Burrows-Wheeler transform of its word numbers, sorted only as deep as
+the longest phrase. All phrases of m words are intervals of that order; the words that precede
+an interval extend its phrase to the left, and its parts extend it to the right, so each step
+counts all phrases that are one word longer.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +26,8 @@ from pyspark.sql.window import Window
 from fairgauge.llm.common import saved, text_or_empty
 
 SHARD_BYTES = 4 << 20
+BUCKET_WORDS = 2 << 20
+INDEXED = 1 << 18  # windows in one index, unless a single pair has more
 BREAK = b"\xff"  # ends a piece; no UTF-8 text holds this byte
 # Lower-cases A-Z, ends pieces at punctuation and line ends, and blanks tabs.
 PLAIN = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -83,20 +83,17 @@ def shards(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "shard long, lang string, words array<string>, counts array<long>, ids binary")
 
 
-def linked_runs(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """The runs of words that ``linked`` joins to their next one, each run followed by 0; single words go."""
-    after, before = np.append(linked, False), np.insert(linked, 0, False)
-    inside = after | before
-    return np.insert(ids[inside], np.flatnonzero(~after[inside]) + 1, 0)
-
-
 def transform(ids: np.ndarray, depth: int) -> np.ndarray:
     """The Burrows-Wheeler transform of ``ids``, whose rows are sorted by their first ``depth`` words."""
     return ids[np.lexsort([np.roll(ids, -k) for k in reversed(range(depth))]) - 1]
 
 
-def intervals(bwt: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All phrases of two to ``depth`` words: their words, one row each, and how often each occurs."""
+def intervals(bwt: np.ndarray, depth: int, leading: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All phrases of two to ``depth`` words: their words, one row each, and how often each occurs.
+
+    With ``leading``, only occurrences at the start of a piece count: those that a 0 precedes.
+    """
+    counted = (bwt == 0 if leading else np.ones(len(bwt), bool)).astype(np.int64)
     rest = np.argsort(bwt, kind="stable")  # the row that starts one word later
     first = bwt[rest]
     label, whole = first, first > 0
@@ -106,7 +103,7 @@ def intervals(bwt: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndar
         starts = np.append(True, (first[1:] != first[:-1]) | (after[1:] != after[:-1]))
         label, whole = np.cumsum(starts), (first > 0) & whole[rest]
         at = np.flatnonzero(starts)
-        n = np.diff(np.append(at, len(bwt)))[whole[at]]
+        n = np.add.reduceat(counted, at)[whole[at]]
         at = at[whole[at]]
         words = []
         for _ in range(length):
@@ -115,52 +112,84 @@ def intervals(bwt: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield np.array(words).T, n
 
 
-def pair_keys(lang: str, words: pa.Array, ids: np.ndarray) -> np.ndarray:
-    """A hash of every word with its next one; 0 at the ends of pieces."""
-    seed = xxhash.xxh3_64_intdigest(lang)
-    hashes = np.array([0, *(xxhash.xxh3_64_intdigest(w, seed) for w in words.to_pylist())], np.uint64)
-    keys = (hashes[ids[:-1]] * GOLDEN + hashes[ids[1:]]).view(np.int64)
-    keys[(ids[:-1] == 0) | (ids[1:] == 0)] = 0
-    return keys
-
+def frequent_words(parts: DataFrame, groups: int, min_count: int) -> DataFrame:
+    """Where each ``shard`` has the words that occur ``min_count`` times or more in their ``lang``, ``f`` times, and their ``number``.
 
-def frequent_pairs(parts: DataFrame, min_count: int) -> DataFrame:
-    """The ``key`` of every pair in a ``shard`` that occurs ``min_count`` times or more over all shards.
-
-    A shard sends every pair once, so a pair has as many rows as there are shards at most.
-    Pairs that share a hash count together; so a rare pair may pass, but no frequent one is lost.
+    Words are dealt into ``groups`` that number their own in turn, so one shuffle both counts and numbers them.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, lang, words, ids in zip(*batch.columns):
-                key, n = np.unique(pair_keys(lang.as_py(), words.values, unpacked(ids.as_py())), return_counts=True)
-                some = key != 0
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(some.sum(), shard.as_py())), pa.array(key[some]),
-                                                  pa.array(n[some].astype(np.int32))], names=["shard", "key", "n"])
+    held = parts.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")) \
+        .select("shard", "lang", (F.col("at") + 1).alias("at"), F.col("w.words").alias("phrase"), F.col("w.counts").alias("n")) \
+        .withColumn("group", F.pmod(F.hash("lang", "phrase"), F.lit(groups)))
+    f = F.sum("n").over(Window.partitionBy("group", "lang", "phrase"))
+    rank = F.dense_rank().over(Window.partitionBy("group").orderBy("lang", "phrase"))
+    return saved(held.withColumn("f", f).where(F.col("f") >= min_count)
+                 .withColumn("number", (rank - 1) * groups + F.col("group") + 1).drop("group", "n"), "frequent-words")
 
-    found = parts.select("shard", "lang", "words", "ids").mapInArrow(run, "shard long, key long, n int")
-    total = F.sum("n").over(Window.partitionBy("key"))
-    return saved(found.withColumn("n", total).where(F.col("n") >= min_count).select("shard", "key"), "frequent-pairs")
 
+def windows(parts: DataFrame, places: DataFrame, buckets: int, max_words: int) -> DataFrame:
+    """Every frequent word before another one, with up to ``max_words`` words from it on, in the ``bucket`` of these two.
 
-def frequent_phrases(parts: DataFrame, pairs: DataFrame, min_count: int, max_words: int) -> DataFrame:
-    """``f`` of every ``phrase`` of two to ``max_words`` words that occurs ``min_count`` times or more in its ``lang``."""
+    Rare words end a window. A row holds all windows that a shard has for a bucket, as packed numbers, column by column.
+    """
     def run(shard: pa.Table, known: pa.Table) -> pa.Table:
-        phrase, length, times, lang = [], [], [], None
+        held, blocks, lang = np.zeros(0, np.int64), [], None
         if shard.num_rows and known.num_rows:
-            lang, words, ids = shard["lang"][0].as_py(), shard["words"][0].values, unpacked(shard["ids"][0].as_py())
-            runs = linked_runs(ids, np.isin(pair_keys(lang, words, ids), known["key"].to_numpy()))
-            for phrases, n in intervals(transform(runs, max_words), max_words):
-                phrase.append(pc.binary_join_element_wise(*[words.take(pa.array(w - 1)) for w in phrases.T], " "))
-                length.append(pa.array(np.full(len(n), phrases.shape[1], np.int32)))
+            lang, ids = shard["lang"][0].as_py(), unpacked(shard["ids"][0].as_py())
+            numbers = np.zeros(ids.max() + 1, np.int32)
+            numbers[known["at"].to_numpy()] = known["number"].to_numpy()
+            ids = np.append(numbers[ids], np.zeros(max_words, np.int32))
+            at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+            mixed = (ids[at].astype(np.uint64) << np.uint64(32) | ids[at + 1].astype(np.uint64)) * GOLDEN
+            order = np.argsort(mixed)  # equal pairs side by side compress well
+            found = ids[at[order, None] + np.arange(max_words)]
+            found *= np.logical_and.accumulate(found > 0, axis=1)
+            bucket = (mixed[order] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            held, first = np.unique(bucket.astype(np.int64), return_index=True)
+            blocks = [packed(block.T.ravel()) for block in np.split(found, first[1:])] if len(held) else []
+        return pa.table([pa.array(held), pa.array([lang] * len(held), pa.string()), pa.array(blocks, pa.binary())],
+                        names=["bucket", "lang", "ids"])
+
+    places = places.select(F.col("shard").alias("of"), "at", "number")
+    return parts.select("shard", "lang", "ids").groupBy("shard").cogroup(places.groupBy("of")) \
+        .applyInArrow(run, "bucket long, lang string, ids binary")
+
+
+def frequent_windows(found: np.ndarray, min_count: int) -> Iterator[np.ndarray]:
+    """The windows whose first two words occur together ``min_count`` times or more, some pairs at a time."""
+    pair = found[:, 0].astype(np.int64) << 32 | found[:, 1]
+    order = np.argsort(pair, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(pair[order]) != 0))
+    n = np.diff(np.append(starts, len(pair)))
+    order, ends = order[np.repeat(n >= min_count, n)], np.cumsum(n[n >= min_count])
+    start = 0
+    while start < len(order):
+        end = ends[max(np.searchsorted(ends, start + INDEXED, "right") - 1, np.searchsorted(ends, start, "right"))]
+        yield found[order[start:end]]
+        start = end
+
+
+def frequent_phrases(found: DataFrame, words: DataFrame, min_count: int, max_words: int) -> DataFrame:
+    """``f`` of every ``phrase`` of two to ``max_words`` words that occurs ``min_count`` times or more in the ``found`` windows."""
+    def run(table: pa.Table) -> pa.Table:
+        numbers, times = [], []
+        found = np.concatenate([unpacked(ids.as_py()).reshape(max_words, -1).T for ids in table["ids"]])
+        for some in frequent_windows(found, min_count):
+            ids = np.append(some, np.zeros((len(some), 1), np.int32), axis=1).ravel()
+            ids = ids[(ids > 0) | (np.roll(ids, 1) > 0)]
+            for phrases, n in intervals(transform(ids, max_words), max_words, leading=True):
+                phrases, n = phrases[n >= min_count], n[n >= min_count]
+                ends = np.arange(len(n) + 1, dtype=np.int32) * phrases.shape[1]
+                numbers.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(phrases.ravel())))
                 times.append(pa.array(n))
-        phrase = pa.chunked_array(phrase, pa.string())
-        return pa.table([pa.array([lang] * len(phrase), pa.string()), phrase, pa.chunked_array(length, pa.int32()),
-                         pa.chunked_array(times, pa.int64())], names=["lang", "phrase", "words", "n"])
+        times = pa.chunked_array(times, pa.int64())
+        return pa.table([pa.array([table["lang"][0].as_py()] * len(times), pa.string()),
+                         pa.chunked_array(numbers, pa.list_(pa.int32())), times], names=["lang", "numbers", "f"])
 
-    found = parts.select("shard", "lang", "words", "ids").groupBy("shard").cogroup(pairs.groupBy("shard")) \
-        .applyInArrow(run, "lang string, phrase string, words int, n long")
-    return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
+    found = found.groupBy("lang", "bucket").applyInArrow(run, "lang string, numbers array<int>, f long")
+    return found.select("*", F.posexplode("numbers").alias("at", "number")) \
+        .join(words.select("lang", "number", F.col("phrase").alias("word")), ["lang", "number"]) \
+        .groupBy("lang", "numbers", "f").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("w")) \
+        .select("lang", F.array_join("w.word", " ").alias("phrase"), F.size("numbers").alias("words"), "f")
 
 
 def scored(counts: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -193,10 +222,11 @@ def collocations(docs: DataFrame, top: int = 2000, min_count: int = 100, max_wor
     """
     source = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), text_or_empty(text_col).cast("binary").alias("text"))
     parts = saved(shards(source), "text-shards")
-    phrases = saved(frequent_phrases(parts, frequent_pairs(parts, min_count), min_count, max_words), "frequent-phrases")
-    words = parts.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")) \
-        .groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("f")).where(F.col("f") >= min_count)
-    counts = saved(phrases.unionByName(words.withColumn("words", F.lit(1))), "phrase-counts")
+    buckets = (parts.agg(F.sum(F.length("ids"))).first()[0] or 0) // 4 // BUCKET_WORDS + 1
+    places = frequent_words(parts, buckets, min_count)
+    words = places.select("lang", "phrase", "f", "number").distinct()
+    phrases = frequent_phrases(windows(parts, places, buckets, max_words), words, min_count, max_words)
+    counts = saved(phrases.unionByName(words.select("lang", "phrase", F.lit(1).alias("words"), "f")), "phrase-counts")
 
     # A longer phrase with the same count has a phrase one word longer than the short one with that count.
     shorter = counts.where("words > 2").select("lang", "f", F.explode(F.array(

@@ -57,6 +57,22 @@ def test_equals_brute_force_over_many_shards(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == brute_force([(r[2], r[1]) for r in rows], 12, 40)
 
 
+def test_each_word_is_sent_once_and_each_pair_to_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(mining, "SHARD_BYTES", 500)
+    rng = random.Random(2)
+    texts = [[rng.choice("abcdefgh") for _ in range(50)] for _ in range(60)]
+    docs = spark.createDataFrame([("en", " ".join(t).encode()) for t in texts], "lang string, text binary").repartition(3)
+    parts = mining.saved(mining.shards(docs), "text-shards")
+    assert parts.count() > 5
+    sent, buckets = Counter(), defaultdict(set)
+    for row in mining.windows(parts, mining.frequent_words(parts, 4, 2), 4, 5).collect():
+        for window in mining.unpacked(bytes(row.ids)).reshape(5, -1).T.tolist():
+            sent[tuple(window[:2])] += 1
+            buckets[tuple(window[:2])].add(row.bucket)
+    assert sorted(sent.values()) == sorted(Counter(p for t in texts for p in zip(t, t[1:])).values())
+    assert all(len(b) == 1 for b in buckets.values()) and len(set.union(*buckets.values())) > 1
+
+
 def test_tables_without_frequent_phrases(spark):
     assert mining.collocations(odd_documents(spark)).count() == 0
     assert mining.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
